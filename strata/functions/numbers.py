@@ -25,10 +25,12 @@ def roll_period(yr_per) -> Column:
 
 def split_packed_key(n) -> tuple[Column, Column, Column]:
     """``corp * 10^7 + store * 1000 + dept`` → zero-padded (corp, store, dept) texts."""
-    key = _col(n).cast("long")
-    corp = F.lpad(F.floor(key / F.lit(10_000_000)).cast("string"), 3, "0")
-    store = F.lpad(F.pmod(F.floor(key / F.lit(1000)), F.lit(10_000)).cast("string"), 4, "0")
-    dept = F.lpad(F.pmod(key, F.lit(1000)).cast("string"), 3, "0")
+    key = _col(n).cast("decimal(20,0)")
+    corp = F.floor(key / F.lit(10_000_000)).cast("long")
+    store = F.pmod(F.floor(key / F.lit(1000)).cast("long"), F.lit(10_000))
+    dept = F.pmod(key.cast("long"), F.lit(1000))
+    corp, store, dept = (F.lpad(corp.cast("string"), 3, "0"), F.lpad(store.cast("string"), 4, "0"),
+                         F.lpad(dept.cast("string"), 3, "0"))
     return corp, store, dept
 
 
