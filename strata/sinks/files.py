@@ -83,9 +83,16 @@ def write_delimited(df: DataFrame, path: str, cols: Sequence[str], sep: str = ",
     return lines
 
 
+JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
+
 def write_jsonl(df: DataFrame, path: str) -> None:
-    """One JSON record per line; null fields are written as ``null``, not left out."""
-    df.write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    """One JSON record per line; null fields are written as ``null``, not left out.
+
+    Times keep their microseconds (Spark's default JSON format stops at milliseconds).
+    """
+    (df.write.mode("overwrite").option("ignoreNullFields", False)
+     .option("timestampFormat", JSON_TIMESTAMP_FORMAT).json(path))
 
 
 def _write_batch(batches, directory: str, name_col: str, body_col: str, suffix: str):
