@@ -108,20 +108,19 @@ def _match_names(batches, text_col: str, names_col: str, out_cols: Sequence[str]
     cache: dict = {}
     for pdf in batches:
         rows = []
-        for rec in pdf.itertuples(index=False):
-            rec = rec._asdict()
-            text, names = rec[text_col], rec[names_col]
+        columns = [pdf[c] for c in out_cols]
+        for i, (repo, group, text, names) in enumerate(
+                zip(pdf["repo"], pdf["_group"], pdf[text_col], pdf[names_col])):
             if text is None or names is None or len(names) == 0:
                 continue
-            key = (rec["repo"], rec["_group"])
-            finder = cache.get(key)
+            finder = cache.get((repo, group))
             if finder is None:
                 if len(cache) > 64:
                     cache.clear()
                 finder = _name_finder([n for n in names if n], ahocorasick)
-                cache[key] = finder
+                cache[(repo, group)] = finder
             for name in finder(text):
-                rows.append({**{c: rec[c] for c in out_cols}, "name": name})
+                rows.append({**{c: col.iloc[i] for c, col in zip(out_cols, columns)}, "name": name})
         yield pd.DataFrame(rows, columns=[*out_cols, "name"])
 
 
@@ -135,7 +134,8 @@ def find_references(names: DataFrame, corpus: DataFrame, names_per_scan: int = 2
     with an Aho-Corasick automaton (linear in the text). Names without a
     referring file get no row.
     """
-    distinct = names.select("repo", "name").where(F.col("name").isNotNull()).distinct()
+    distinct = names.select("repo", "name") \
+        .where(F.col("name").isNotNull() & (F.col("name") != "")).distinct()
     per_repo = distinct.groupBy("repo").agg(F.count("*").alias("_n"))
     grouped = (
         distinct.join(per_repo, "repo")
