@@ -49,35 +49,44 @@ def range_aggregate(hist: DataFrame, t: str, value: str, half: int, how: str = "
     return out.where(own).select(*by, t, name)
 
 
+def range_counts(df: DataFrame, t: str, counted: Column, half: int, name: str,
+                 by: Sequence[str] = (), bucket: int | None = None) -> DataFrame:
+    """``by + [t, name]``, one row per distinct ``by + t`` of ``df``: rows with
+    ``counted`` true and the same ``by`` whose ``t`` lies within ±half (ends included)."""
+    hist = df.groupBy(*by, t).agg(F.sum(counted.cast("long")).alias("_n"))
+    return range_aggregate(hist, t, "_n", half, "sum", by=by, bucket=bucket, name=name)
+
+
+def range_counts_then_max(df: DataFrame, t: str, counted: Column, count_half: int,
+                          max_half: int, count_name: str, max_name: str,
+                          bucket: int | None = None) -> DataFrame:
+    """``[t, count_name, max_name]`` per distinct ``t``: the whole-table ±count_half count,
+    and the greatest such count among distinct times within ±max_half."""
+    counts = range_counts(df, t, counted, count_half, count_name, bucket=bucket)
+    maxes = range_aggregate(counts, t, count_name, max_half, "max", bucket=bucket, name=max_name)
+    return counts.join(maxes, [t])
+
+
 def rolling_count_by(df: DataFrame, t: str, by: str | Column, counted: Column, half: int,
                      name: str, bucket: int | None = None) -> DataFrame:
     """Add ``name``: rows with ``counted`` true, the same ``by`` value and ``t`` within ±half."""
-    key = _col(by)
-    base = df.withColumn("_key", key)
-    hist = base.groupBy("_key", t).agg(F.sum(counted.cast("long")).alias("_n"))
-    counts = range_aggregate(hist, t, "_n", half, "sum", by=["_key"], bucket=bucket, name=name)
+    base = df.withColumn("_key", _col(by))
+    counts = range_counts(base, t, counted, half, name, by=["_key"], bucket=bucket)
     return base.join(counts, ["_key", t], "left").drop("_key")
 
 
 def rolling_count(df: DataFrame, t: str, counted: Column, half: int, name: str,
                   bucket: int | None = None) -> DataFrame:
     """Add ``name``: rows with ``counted`` true whose ``t`` is within ±half, over the whole table."""
-    hist = df.groupBy(t).agg(F.sum(counted.cast("long")).alias("_n"))
-    counts = range_aggregate(hist, t, "_n", half, "sum", bucket=bucket, name=name)
-    return df.join(counts, [t], "left")
+    return df.join(range_counts(df, t, counted, half, name, bucket=bucket), [t], "left")
 
 
 def rolling_count_then_max(df: DataFrame, t: str, counted: Column, count_half: int,
                            max_half: int, count_name: str, max_name: str,
                            bucket: int | None = None) -> DataFrame:
-    """Add a whole-table ±count_half count, and the greatest such count within ±max_half.
-
-    Both are computed on the histogram of distinct ``t`` values and joined back once.
-    """
-    hist = df.groupBy(t).agg(F.sum(counted.cast("long")).alias("_n"))
-    counts = range_aggregate(hist, t, "_n", count_half, "sum", bucket=bucket, name=count_name)
-    maxes = range_aggregate(counts, t, count_name, max_half, "max", bucket=bucket, name=max_name)
-    both = counts.join(maxes, [t])
+    """Add a whole-table ±count_half count, and the greatest such count within ±max_half."""
+    both = range_counts_then_max(df, t, counted, count_half, max_half, count_name, max_name,
+                                 bucket)
     return df.join(both, [t], "left")
 
 

@@ -32,7 +32,7 @@ from strata.models.logistic import (
 from strata.operators.aggregates import column_moments
 from strata.operators.filters import since_anchor, trailing_days
 from strata.operators.windows import (
-    rolling_count_by, rolling_count_then_max, sequential_split, standard_scale,
+    range_counts, range_counts_then_max, sequential_split, standard_scale,
 )
 from strata.session import reliable_checkpoint, table, work_dir
 from strata.sinks.catalog import register_external, replace_view
@@ -74,13 +74,15 @@ def burst_features(incidents: DataFrame, full_precision: bool = False) -> DataFr
     """
     unit = 1_000_000 if full_precision else 1
     t = F.unix_micros("opened_at") if full_precision else F.unix_seconds("opened_at")
-    base = incidents.withColumn("_t", t)
+    base = incidents.withColumns({"_t": t, "_key": F.coalesce(F.col("close_notes"),
+                                                               F.lit(NO_NOTES))})
     counted = F.col("number").isNotNull()
-    similar = rolling_count_by(base, "_t", F.coalesce(F.col("close_notes"), F.lit(NO_NOTES)),
-                               counted, SIMILAR_HALF_S * unit, "close_count")
-    nearby = rolling_count_then_max(similar, "_t", counted, NEARBY_HALF_S * unit,
-                                    SIMILAR_HALF_S * unit, "minute_count", "avg_count")
-    return nearby.select(
+    similar = range_counts(base, "_t", counted, SIMILAR_HALF_S * unit, "close_count", by=["_key"])
+    nearby = range_counts_then_max(base, "_t", counted, NEARBY_HALF_S * unit,
+                                   SIMILAR_HALF_S * unit, "minute_count", "avg_count")
+    # Both count tables have one row per distinct time (and note); the rows join back once.
+    per_time = similar.join(nearby, ["_t"], "left")
+    return base.join(per_time, ["_key", "_t"], "left").select(
         "number",
         F.col("opened_at").alias("time_opened"),
         keyword_flag("description", NETWORK_WORDS).alias("network_incident"),
