@@ -51,3 +51,19 @@ def gate_batches(rows: DataFrame, verdicts: DataFrame, keys: Sequence[str],
     else:
         raise ValueError(f"unknown gate mode {mode!r}")
     return kept, violations
+
+
+def row_fingerprint(df: DataFrame) -> tuple[int, int]:
+    """``(rows, sum of 64-bit row hashes)``: an order-independent fingerprint of a multiset.
+
+    One aggregate pass, no shuffle of the rows; the sum is taken as a 38-digit
+    decimal, so it cannot overflow.
+    """
+    h = F.xxhash64(*[F.col(c) for c in df.columns]).cast("decimal(38,0)")
+    r = df.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("h")).first()
+    return int(r["n"]), int(r["h"] or 0)
+
+
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """True when two frames hold the same rows (as multisets, columns by name)."""
+    return row_fingerprint(a) == row_fingerprint(b.select(*a.columns))

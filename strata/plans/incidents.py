@@ -31,6 +31,7 @@ from strata.models.logistic import (
 )
 from strata.operators.aggregates import column_moments
 from strata.operators.filters import since_anchor, trailing_days
+from strata.operators.quality import same_rows
 from strata.operators.windows import (
     range_counts, range_counts_then_max, sequential_split, standard_scale,
 )
@@ -274,7 +275,7 @@ def write_scores(spark: SparkSession, scores: DataFrame, path: str) -> DataFrame
     """Write JSON Lines (nulls kept), read back, and fail unless the rows are equal."""
     write_jsonl(scores, path)
     back = read_json(spark, path, lines=True, schema=score_schema())
-    if back.exceptAll(scores).limit(1).count() or scores.exceptAll(back).limit(1).count():
+    if not same_rows(scores, back):
         raise RuntimeError(f"JSON Lines at {path} do not read back as the scored rows")
     return back
 
