@@ -22,6 +22,7 @@ from strata.operators.quality import check_schema
 from strata.session import table, work_dir
 from strata.sinks.catalog import replace_table_as
 from strata.sinks.files import overwrite_partitions, overwrite_table
+from strata.sources.files import csv_files, read_csv_like
 
 RAW_COLUMNS = 97
 RAW_LAST = "year"
@@ -61,6 +62,28 @@ def write_silver(raw: DataFrame, dst: str, sources: Sequence[str] = ()) -> None:
     overwrite_table(refine_plants(raw), dst, keys=["year"], sources=sources)
 
 
+RAW_CSV_OPTIONS = {"nullValue": "\\N", "emptyValue": ""}
+
+
+def silver_from_yearly_files(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows from a folder of yearly raw CSV files.
+
+    Each file's own header is checked (97 fields ending in ``year``), the first
+    file's header gives the column names, imposed by position on every file with
+    all columns read as text; header lines inside the files are read as data and
+    dropped by the plant id filter.
+    """
+    files = csv_files(spark, root)
+    if not files:
+        raise ValueError(f"no CSV files below {root}")
+    for path in files:
+        check_schema(spark.read.options(**RAW_CSV_OPTIONS).option("header", True).csv(path),
+                     RAW_COLUMNS, RAW_LAST)
+    raw = read_csv_like(spark, root, files[0], infer=False, options=RAW_CSV_OPTIONS,
+                        recursive=True)
+    return refine_plants(raw)
+
+
 def refresh_years(spark: SparkSession, redelivery: DataFrame, silver_path: str) -> DataFrame:
     """Replace only the year partitions present in a re-delivery; other years keep their files."""
     check_schema(redelivery, RAW_COLUMNS, RAW_LAST)

@@ -78,3 +78,18 @@ def test_schema_check_and_self_overwrite(spark, scratch_dir):
         energy.write_silver(raw.drop("netgen_may"), scratch_dir + "/x")
     with pytest.raises(ValueError):
         energy.write_silver(raw, scratch_dir + "/same", sources=[scratch_dir + "/same"])
+
+
+def test_silver_from_yearly_files(spark, scratch_dir):
+    raw = spark.read.parquet(tables("sf0.001") + "/plant_fuel.parquet")
+    opts = {"header": True, "nullValue": "\\N", "ignoreLeadingWhiteSpace": False,
+            "ignoreTrailingWhiteSpace": False}
+    raw.withColumn("_f", F.trim("year")).write.partitionBy("_f").options(**opts) \
+        .csv(scratch_dir + "/years")
+    silver = energy.silver_from_yearly_files(spark, scratch_dir + "/years")
+    want = energy.refine_plants(raw)
+    assert silver.count() == want.count()
+    assert silver.exceptAll(want).count() == 0 and want.exceptAll(silver).count() == 0
+    raw.drop("netgen_may").limit(3).write.options(**opts).csv(scratch_dir + "/years/short")
+    with pytest.raises(SchemaCheckError):
+        energy.silver_from_yearly_files(spark, scratch_dir + "/years")
