@@ -124,15 +124,16 @@ def _match_names(batches, text_col: str, names_col: str, out_cols: Sequence[str]
         yield pd.DataFrame(rows, columns=[*out_cols, "name"])
 
 
-def find_references(names: DataFrame, corpus: DataFrame, names_per_scan: int = 20_000,
-                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def find_references(names: DataFrame, corpus: DataFrame, names_per_scan: int = 20_000) -> DataFrame:
     """For each ``(repo, name)``, the greatest ``path`` of ``corpus`` in that repo
     whose ``text`` contains ``name`` as an exact, case-sensitive substring.
 
     No pair of (name, file) is formed: the names of a repo are split by hash into
     groups of about ``names_per_scan``, and each file is scanned once per group
     with an Aho-Corasick automaton (linear in the text). Names without a
-    referring file get no row.
+    referring file get no row. The name groups are joined to the files without
+    a planned broadcast: adaptive execution measures the materialised groups and
+    broadcasts them only when they are small, without computing them twice.
     """
     distinct = names.select("repo", "name") \
         .where(F.col("name").isNotNull() & (F.col("name") != "")).distinct()
@@ -144,7 +145,7 @@ def find_references(names: DataFrame, corpus: DataFrame, names_per_scan: int = 2
         .groupBy("repo", "_group").agg(F.collect_list("name").alias("_names"))
     )
     files = corpus.select("repo", "path", "text").where(F.col("text").isNotNull())
-    pairs = files.join(small_side(grouped, max_broadcast_rows), "repo") \
+    pairs = files.join(grouped, "repo") \
         .sortWithinPartitions("repo", "_group")
     schema = T.StructType([
         T.StructField("repo", T.StringType()),

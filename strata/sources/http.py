@@ -51,15 +51,17 @@ def fetch_windows(slices: DataFrame, transport_factory: Callable, source: str =
                   fail_on_error: bool = False, partitions: int | None = None) -> DataFrame:
     """One request per ``(source, slice_start, slice_end)``, bounds in epoch seconds.
 
-    Returns ``source, slice_start, slice_end, body, duration_ms, error``. Replies
-    should be stored once (written) before being used by several actions, so
-    that no request is repeated.
+    Returns ``source, slice_start, slice_end, body, duration_ms, error``. Requests
+    are spread over ``partitions`` tasks (default: the shuffle partition count),
+    which bounds the number of concurrent connections. Replies should be stored
+    once (written) before being used by several actions, so that no request is
+    repeated.
     """
     requests = slices.select(
         F.col(source).alias("source"), "slice_start", "slice_end",
         F.unix_seconds("slice_start").alias("start_epoch"),
         F.unix_seconds("slice_end").alias("end_epoch"))
-    if partitions:
-        requests = requests.repartition(partitions)
+    n = partitions or int(slices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    requests = requests.repartition(n)
     return requests.mapInPandas(
         lambda it: _call_batches(it, transport_factory, fail_on_error), REPLY_SCHEMA)
