@@ -32,7 +32,8 @@ from strata.operators.quality import batch_verdicts, gate_batches
 from strata.session import work_dir
 from strata.sinks.files import append_partitioned
 from strata.sinks.maintenance import (
-    compact_partitions, dedup_partitions, merge_partitions, partition_file_stats,
+    compact_partitions, dedup_partitions, merge_partitions, newest_partitions,
+    partition_file_stats,
 )
 from strata.sources.http import fetch_windows
 
@@ -79,6 +80,16 @@ def high_water_marks(archive: DataFrame, months: int = 2) -> DataFrame:
             .groupBy(SERVER).agg(F.max("mark").alias("mark")))
 
 
+def high_water_marks_at(spark: SparkSession, archive_path: str, months: int = 2) -> DataFrame:
+    """Marks of a stored archive; the newest months are found from its folder names,
+    so only those partitions are scanned."""
+    newest = newest_partitions(spark, archive_path, MONTH, months)
+    recent = spark.read.parquet(archive_path).where(F.col(MONTH).isin(newest)) \
+        .select(SERVER, "state_time")
+    return (recent.select(SERVER, state_instant().alias("mark")).where(F.col("mark").isNotNull())
+            .groupBy(SERVER).agg(F.max("mark").alias("mark")))
+
+
 def overall_mark(archive: DataFrame) -> DataFrame:
     """One row: the latest parsed state time within the newest month partition."""
     newest = latest_partitions(archive, MONTH, 1, columns=["state_time"])
@@ -227,22 +238,22 @@ def capture(spark: SparkSession, archive_path: str, fetch: Callable, slices: Dat
 def capture_daily(spark: SparkSession, archive_path: str, fetch: Callable,
                   now: dt.datetime = NOW, commit: str | None = "append") -> CaptureRun:
     """Per-server marks, daily slices, warnings only."""
-    archive = spark.read.parquet(archive_path)
-    slices, future = plan_slices(high_water_marks(archive), now, DAY_S)
+    slices, future = plan_slices(high_water_marks_at(spark, archive_path), now, DAY_S)
     return capture(spark, archive_path, fetch, slices, future, DAY_S, "warn", commit)
 
 
 def capture_hourly(spark: SparkSession, archive_path: str, servers: DataFrame, fetch: Callable,
                    now: dt.datetime = NOW, commit: str | None = "append") -> CaptureRun:
     """One overall mark, hourly slices for every server, oversize batches rejected."""
-    archive = spark.read.parquet(archive_path)
+    newest = newest_partitions(spark, archive_path, MONTH, 1)
+    archive = spark.read.parquet(archive_path).where(F.col(MONTH).isin(newest))
     slices, future = every_server_slices(servers, overall_mark(archive), now, HOUR_S)
     return capture(spark, archive_path, fetch, slices, future, HOUR_S, "reject", commit)
 
 
-def missed_entries(log: DataFrame, archive: DataFrame) -> DataFrame:
+def missed_entries(log: DataFrame, archive: DataFrame, marks: DataFrame | None = None) -> DataFrame:
     """Log entries at or before their server's mark whose id is absent from the archive."""
-    marks = high_water_marks(archive)
+    marks = marks if marks is not None else high_water_marks(archive)
     older = (log.select(*LOG_COLUMNS).join(small_side(marks), SERVER)
              .where(state_instant() <= F.col("mark")))
     ids = archive.select("state_history_id").distinct()

@@ -24,6 +24,33 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
 
 
+def partition_values(spark: SparkSession, path: str, key: str) -> list:
+    """Values of the ``key=value`` directories directly under ``path`` (one listing call).
+
+    Only the directory names are read; the null partition comes back as ``None``.
+    """
+    from urllib.parse import unquote
+
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    values = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(key + "="):
+            value = unquote(name[len(key) + 1:])
+            values.append(None if value == "__HIVE_DEFAULT_PARTITION__" else value)
+    return values
+
+
+def newest_partitions(spark: SparkSession, path: str, key: str, n: int) -> list:
+    """The ``n`` greatest non-null partition values of a dataset, from its directory names."""
+    return sorted((v for v in partition_values(spark, path, key) if v is not None),
+                  reverse=True)[:n]
+
+
 def partition_file_stats(spark: SparkSession, path: str, keys: Sequence[str],
                          fmt: str = "parquet") -> DataFrame:
     """Per partition: data files, rows and bytes, from file metadata.
