@@ -158,3 +158,20 @@ def test_reject_mode_drops_wide_batches(spark, scratch_dir):
     assert [r.k for r in kept.collect()] == ["a"]
     kept, _ = gate_batches(rows, batch_verdicts(stats, ["k"]), ["k"], "warn")
     assert kept.count() == 3
+
+
+def test_stream_dedup_within_delay(spark, scratch_dir):
+    from strata.streaming.state import dedup_to_folder
+
+    landing = os.path.join(scratch_dir, "landing")
+    first = [("1", "s", "2024-05-01 10:00:00"), ("2", "s", "2024-05-01 10:05:00"),
+             ("9", "s", None)]
+    again = [("1", "s", "2024-05-01 10:00:00"), ("3", "s", "2024-05-01 10:20:00"),
+             ("9", "s", None)]
+    schema = _log_rows(spark, first).schema
+    out, ck = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ck")
+    for i, items in enumerate([first, again]):
+        _log_rows(spark, items).coalesce(1).write.parquet(f"{landing}/batch={i}")
+        dedup_to_folder(spark, f"{landing}/*", out, ck, schema, max_files_per_trigger=1)
+    ids = sorted(r.state_history_id for r in spark.read.parquet(out).collect())
+    assert ids == ["1", "2", "3", "9", "9"]
