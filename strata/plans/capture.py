@@ -108,13 +108,18 @@ def plan_slices(marks: DataFrame, now: dt.datetime = NOW, step_seconds: int = DA
     return slices, future
 
 
-def every_server_slices(servers: DataFrame, mark: DataFrame, now: dt.datetime = NOW,
-                        step_seconds: int = HOUR_S) -> tuple[DataFrame, DataFrame]:
-    """One overall mark (a single value, read on the driver) applied to every server."""
+def every_server_marks(servers: DataFrame, mark: DataFrame) -> DataFrame:
+    """One overall mark (a single value, read on the driver) given to every server."""
     first = mark.first()
     value = first[0] if first is not None else None
     marks = servers.select(SERVER).distinct().withColumn("mark", F.lit(value).cast("timestamp"))
-    return plan_slices(marks.where(F.col("mark").isNotNull()), now, step_seconds)
+    return marks.where(F.col("mark").isNotNull())
+
+
+def every_server_slices(servers: DataFrame, mark: DataFrame, now: dt.datetime = NOW,
+                        step_seconds: int = HOUR_S) -> tuple[DataFrame, DataFrame]:
+    """Slices of one overall mark for every server."""
+    return plan_slices(every_server_marks(servers, mark), now, step_seconds)
 
 
 # Fetchers: each returns (entry rows, one row per request) -------------------------
@@ -188,17 +193,21 @@ class CaptureRun:
     folder: str              # where the run stored its replies, logs and rows
 
 
-def capture(spark: SparkSession, archive_path: str, fetch: Callable, slices: DataFrame,
-            future: DataFrame, step_seconds: int, mode: str = "warn",
+def capture(spark: SparkSession, archive_path: str, fetch: Callable, marks: DataFrame,
+            now: dt.datetime, step_seconds: int, mode: str = "warn",
             commit: str | None = "append", folder: str | None = None) -> CaptureRun:
-    """Fetch every slice, gate the batches and add the accepted rows to the archive.
+    """Fetch every slice back to each server's mark, gate the batches and add the
+    accepted rows to the archive.
 
     ``mode`` ``warn`` keeps oversize or wrong-width batches and writes warnings;
     ``reject`` drops them and writes them to an error log. ``commit`` is
     ``append`` (new files in the month partitions), ``merge`` (distinct union
-    per touched month, see :func:`merge_partitions`) or ``None``.
+    per touched month, see :func:`merge_partitions`) or ``None``. The marks are
+    stored first, so the archive is scanned for them once.
     """
     folder = folder or work_dir(spark, "capture")
+    marks.write.mode("overwrite").parquet(f"{folder}/marks")
+    slices, future = plan_slices(spark.read.parquet(f"{folder}/marks"), now, step_seconds)
     future.write.mode("overwrite").parquet(f"{folder}/future_marks")
     rows, requests = fetch(slices, step_seconds)
     began = time.monotonic()
@@ -238,8 +247,8 @@ def capture(spark: SparkSession, archive_path: str, fetch: Callable, slices: Dat
 def capture_daily(spark: SparkSession, archive_path: str, fetch: Callable,
                   now: dt.datetime = NOW, commit: str | None = "append") -> CaptureRun:
     """Per-server marks, daily slices, warnings only."""
-    slices, future = plan_slices(high_water_marks_at(spark, archive_path), now, DAY_S)
-    return capture(spark, archive_path, fetch, slices, future, DAY_S, "warn", commit)
+    return capture(spark, archive_path, fetch, high_water_marks_at(spark, archive_path), now,
+                   DAY_S, "warn", commit)
 
 
 def capture_hourly(spark: SparkSession, archive_path: str, servers: DataFrame, fetch: Callable,
@@ -247,8 +256,8 @@ def capture_hourly(spark: SparkSession, archive_path: str, servers: DataFrame, f
     """One overall mark, hourly slices for every server, oversize batches rejected."""
     newest = newest_partitions(spark, archive_path, MONTH, 1)
     archive = spark.read.parquet(archive_path).where(F.col(MONTH).isin(newest))
-    slices, future = every_server_slices(servers, overall_mark(archive), now, HOUR_S)
-    return capture(spark, archive_path, fetch, slices, future, HOUR_S, "reject", commit)
+    return capture(spark, archive_path, fetch, every_server_marks(servers, overall_mark(archive)),
+                   now, HOUR_S, "reject", commit)
 
 
 def missed_entries(log: DataFrame, archive: DataFrame, marks: DataFrame | None = None) -> DataFrame:
