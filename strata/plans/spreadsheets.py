@@ -3,7 +3,8 @@
 Sheets are read as text cells (see :mod:`strata.sources.workbooks`), written
 as headered CSV per sheet, read back with type inference from a recursive CSV
 scan that skips files directly inside an excluded folder, pruned of filler
-columns (``Column*``) and written as Parquet, one table per sheet name.
+columns (``Column*``) and written as Parquet, one table per sheet name (sheets
+of the same name in several workbooks go to one table).
 """
 
 from __future__ import annotations
@@ -19,22 +20,27 @@ from strata.sources.workbooks import read_workbooks
 FILLER_PREFIX = "Column"
 
 
-def sheets_to_csv(cells: DataFrame, folder: str) -> list[tuple[str, str]]:
-    """Write each ``(file, sheet)`` as ``folder/<sheet>/`` headered CSV; returns the sheets.
+def sheets_to_csv(spark: SparkSession, cells: DataFrame, folder: str) -> list[tuple[str, str]]:
+    """Write each ``(file, sheet)`` as headered CSV under ``folder/<sheet>/<file>/``.
 
-    The sheet list is metadata (one row per sheet); the rows of each sheet are
-    written by the executors, header first.
+    The parsed cells are stored once, partitioned by sheet and file, so each
+    sheet's pass reads only its own partition (workbooks are parsed once). The
+    sheet list is metadata; the rows of each sheet are written by the executors.
     """
-    sheets = [(r.file, r.sheet) for r in cells.select("file", "sheet").distinct().collect()]
-    for file, sheet in sheets:
-        rows = cells.where((F.col("file") == file) & (F.col("sheet") == sheet))
+    staged = f"{folder}/_cells"
+    cells.withColumn("_file", F.regexp_replace("file", r"[^A-Za-z0-9_.-]", "_")) \
+        .write.mode("overwrite").partitionBy("sheet", "_file").parquet(staged)
+    stored = spark.read.parquet(staged)
+    sheets = [(r.sheet, r._file) for r in stored.select("sheet", "_file").distinct().collect()]
+    for sheet, file in sheets:
+        rows = stored.where((F.col("sheet") == sheet) & (F.col("_file") == file))
         first_row = rows.agg(F.min("row")).first()[0]
         header = rows.where(F.col("row") == first_row).select("cells").first()
         names = [h if h is not None else f"{FILLER_PREFIX}{i + 1}"
                  for i, h in enumerate(header.cells)] if header else []
         body = rows.where(F.col("row") > first_row)
         table = body.select(*[F.col("cells")[i].alias(n) for i, n in enumerate(names)])
-        table.write.mode("overwrite").option("header", True).csv(f"{folder}/{sheet}")
+        table.write.mode("overwrite").option("header", True).csv(f"{folder}/{sheet}/{file}")
     return sheets
 
 
@@ -45,12 +51,12 @@ def sheets_to_parquet(spark: SparkSession, csv_root: str, dst: str,
     Returns ``(sheet, path, columns, rows)`` per table written.
     """
     listing = read_csv_tree(spark, csv_root, skip_dir, infer=False) \
-        .select(F.regexp_extract("source_file", r"/([^/]+)/[^/]+\.csv$", 1).alias("sheet")) \
-        .distinct().collect()
+        .select(F.regexp_extract("source_file", r"/([^/]+)/[^/]+/[^/]+\.csv$", 1).alias("sheet")) \
+        .where(F.col("sheet") != "").distinct().collect()
     written = []
     for (sheet,) in listing:
         typed = spark.read.option("header", True).option("inferSchema", True) \
-            .csv(f"{csv_root}/{sheet}")
+            .option("recursiveFileLookup", True).csv(f"{csv_root}/{sheet}")
         typed = drop_columns(typed, prefixes=[FILLER_PREFIX])
         target = f"{dst}/{sheet}"
         overwrite_table(typed, target, sources=[csv_root])
@@ -63,5 +69,5 @@ def sheets_to_parquet(spark: SparkSession, csv_root: str, dst: str,
 def workbooks_to_parquet(spark: SparkSession, workbooks: str, folder: str) -> DataFrame:
     """Convert every sheet of every workbook below ``workbooks`` into its own Parquet table."""
     cells = read_workbooks(spark, workbooks)
-    sheets_to_csv(cells, f"{folder}/csv")
+    sheets_to_csv(spark, cells, f"{folder}/csv")
     return sheets_to_parquet(spark, f"{folder}/csv", f"{folder}/parquet")

@@ -128,3 +128,14 @@ def test_json_lines_and_arrays(spark, scratch_dir):
     b = read_json(spark, f"{scratch_dir}/arr", lines=False, schema="a long, b string")
     assert sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
     assert (1, None) in [tuple(r) for r in a.collect()]
+
+
+def test_csv_tree_skips_files_directly_in_excluded_folder(spark, scratch_dir):
+    from strata.sources import read_csv_tree
+
+    for rel in ["a.csv", "skip/b.csv", "skip/deeper/c.csv", "other/d.txt"]:
+        os.makedirs(os.path.dirname(f"{scratch_dir}/{rel}"), exist_ok=True)
+        with open(f"{scratch_dir}/{rel}", "w") as f:
+            f.write(f"k\n{rel}\n")
+    got = sorted(r.k for r in read_csv_tree(spark, scratch_dir, skip_dir="skip").collect())
+    assert got == ["a.csv", "skip/deeper/c.csv"]
