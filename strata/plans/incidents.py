@@ -282,16 +282,18 @@ def write_scores(spark: SparkSession, scores: DataFrame, path: str) -> DataFrame
 
 def incident_batch_scoring(spark: SparkSession, tables_dir: str, month: str = SCORING_MONTH,
                            weights: Mapping[str, float] | None = None,
-                           intercept: float = DEFAULT_INTERCEPT) -> DataFrame:
+                           intercept: float = DEFAULT_INTERCEPT, mean: float | None = None,
+                           std: float | None = None) -> DataFrame:
     """One month scored with given coefficients and training moments; stored as JSON Lines.
 
-    The month is read from month-partitioned files, so only its partition is scanned.
+    The month is selected with a filter on ``ym_opened``: on incidents stored by
+    month it prunes to that partition. Without given moments, those of the
+    training window are computed first.
     """
     incidents = table(spark, tables_dir, "incidents")
-    _, mean, std = moments(training_window(burst_features(incidents)))
-    by_month = work_dir(spark, "incidents-by-month")
-    store_by_month(incidents, by_month)
-    month_df = spark.read.parquet(by_month).where(F.col("ym_opened") == F.lit(month))
+    if mean is None and std is None:
+        _, mean, std = moments(training_window(burst_features(incidents)))
+    month_df = incidents.where(F.col("ym_opened") == F.lit(month))
     scores = reliable_checkpoint(score_month(month_df, weights or DEFAULT_WEIGHTS, intercept,
                                              mean, std))
     return write_scores(spark, scores, work_dir(spark, "incident-scores"))
