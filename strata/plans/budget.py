@@ -160,8 +160,8 @@ FROM ({BUDGET_FILE_SQL}) f
 BUDGET_VS_FORECAST_SQL = f"""
 WITH b AS ({_MEANS_SQL.format(kind="BUD")}), f AS ({_MEANS_SQL.format(kind="FOR")})
 SELECT coalesce(b.dept_store_nbr, f.dept_store_nbr) AS dept_store_nbr,
-       CAST(b.mean8 AS DOUBLE) / 100000000 AS bud_mean,
-       CAST(f.mean8 AS DOUBLE) / 100000000 AS for_mean,
+       CAST(CAST(b.mean8 AS DECIMAL(38,0)) * 0.00000001 AS DECIMAL(26,8)) AS bud_mean,
+       CAST(CAST(f.mean8 AS DECIMAL(38,0)) * 0.00000001 AS DECIMAL(26,8)) AS for_mean,
        greatest(b.yp, f.yp) AS yr_per
 FROM b FULL OUTER JOIN f ON b.dept_store_nbr = f.dept_store_nbr
 """
