@@ -20,7 +20,7 @@ from strata.operators.aggregates import mean_of_sums
 from strata.operators.joins import join_calendar, semi_join
 from strata.session import table, work_dir
 from strata.sinks.catalog import replace_table_as
-from strata.sinks.files import delimited_line, write_csv, write_delimited
+from strata.sinks.files import write_csv, write_delimited
 
 AS_OF = dt.date(2023, 11, 15)
 FILE_COLUMNS = ("CORP", "STORE", "DEPT", "BUD_SLS_AMT", "YR_PER")

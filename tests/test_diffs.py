@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from strata.models.text_generation import generate_text
 from strata.operators.joins import find_references
