@@ -139,6 +139,8 @@ def positions(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     runs = runs.withColumn("_before", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
     runs = runs.select(*[F.col(c).alias(f"_r{c}") for c in ["_pid", *keys]],
                        "_first", "_before")
+    if not keys:
+        runs = F.broadcast(runs)  # one row per range partition: bounded by the partition count
     cond = [F.col(c).eqNullSafe(F.col(f"_r{c}")) for c in ["_pid", *keys]]
     out = ranged.join(runs, cond, "inner").select(
         *df.columns,
