@@ -1,11 +1,12 @@
 """Window operators that stay distributed.
 
 Centred range windows over the whole table would run in one partition if written
-as ``Window.orderBy(t).rangeBetween(-h, h)``. Here rows are first reduced to a
-histogram of distinct order values (a partial aggregate, so a burst of rows
-shrinks map-side), each histogram row is copied into the one or two time
-buckets within ``h`` of it, and the window runs per bucket. A bucket holds at
-most ``bucket`` distinct order values per key, however dense the data is.
+as ``Window.orderBy(t).rangeBetween(-h, h)``, and Spark's sliding range frame
+re-aggregates its whole frame for every row. Here rows are first reduced to a
+histogram of distinct times (a partial aggregate, so a burst of rows at one
+time shrinks map-side); sums and maxima over ``[t - h, t + h]`` are then built
+from running aggregates within blocks of width ``2h + 1`` (see
+:func:`_block_range`), partitioned by key and block, in time linear in the rows.
 
 Ranking over a whole table or a hot group uses :func:`positions`, which ranks by
 range partitioning instead of funnelling a group into one task.
@@ -25,68 +26,91 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _replicate(hist: DataFrame, t: str, half: int, bucket: int) -> DataFrame:
-    """Copy each row into every bucket of width ``bucket`` within ``half`` of ``t``."""
-    lo = F.floor((F.col(t) - F.lit(half)) / F.lit(bucket))
-    hi = F.floor((F.col(t) + F.lit(half)) / F.lit(bucket))
-    return hist.withColumn("_b", F.explode(F.sequence(lo, hi)))
+def _block_range(rows: DataFrame, t: str, value: str, half: int, how: str, name: str,
+                 by: Sequence[str] = ()) -> DataFrame:
+    """``by + [t, name]`` per distinct ``by + t`` (integer ``t``): the sum or the maximum
+    of ``value`` over rows of the same ``by`` whose ``t`` lies within ±half.
 
-
-def range_aggregate(hist: DataFrame, t: str, value: str, half: int, how: str = "sum",
-                    by: Sequence[str] = (), bucket: int | None = None,
-                    name: str = "value") -> DataFrame:
-    """For each row of ``hist`` (one per distinct ``by + t``), aggregate ``value`` over
-    the rows of the same ``by`` whose ``t`` lies within ``half``, both ends included.
-
-    ``how`` is ``sum`` or ``max``. Returns ``by + [t, name]``.
+    Block decomposition: with blocks of width ``w = 2*half + 1`` on the integer
+    axis, ``[t - half, t + half]`` is either exactly one block, or the tail of one
+    block (from ``t - half``) plus the head of the next (up to ``t + half``). Each
+    part is a running aggregate over the block's values merged with the query
+    points, which Spark computes incrementally; the parts are then combined
+    (the head is left out when both ends fall in the same block). The cost is
+    linear in the rows whatever their density, unlike a sliding range frame,
+    which re-aggregates its frame for every row.
     """
-    bucket = bucket or max(8 * half, 1)
-    copies = _replicate(hist, t, half, bucket)
-    w = Window.partitionBy(*by, "_b").orderBy(F.col(t)).rangeBetween(-half, half)
+    w = 2 * half + 1
     fn = {"sum": F.sum, "max": F.max}[how]
-    out = copies.withColumn(name, fn(F.col(value)).over(w))
-    own = F.floor(F.col(t) / F.lit(bucket)) == F.col("_b")
-    return out.where(own).select(*by, t, name)
+    data = rows.select(*by, F.col(t).cast("long").alias("_k"), F.col(value).alias("_v"),
+                       F.lit(None).cast("long").alias("_q"))
+    vtype = data.schema["_v"].dataType
+    parts = []
+    for shift, ascending, part in ((-half, False, "tail"), (half, True, "head")):
+        queries = rows.select(*by, (F.col(t) + F.lit(shift)).cast("long").alias("_k"),
+                              F.lit(None).cast(vtype).alias("_v"),
+                              F.col(t).cast("long").alias("_q"))
+        merged = data.unionByName(queries).withColumn("_blk", F.floor(F.col("_k") / F.lit(w)))
+        key = F.col("_k").asc() if ascending else F.col("_k").desc()
+        running = (Window.partitionBy(*by, "_blk").orderBy(key, F.col("_q").isNotNull())
+                   .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        out = merged.withColumn("_m", fn("_v").over(running)).where(F.col("_q").isNotNull())
+        if part == "head":
+            same_block = F.floor((F.col("_q") - F.lit(half)) / F.lit(w)) == F.col("_blk")
+            out = out.where(~same_block)
+        parts.append(out.select(*by, "_q", "_m"))
+    both = parts[0].unionByName(parts[1])
+    agg = F.coalesce(F.sum("_m"), F.lit(0)) if how == "sum" else F.max("_m")
+    return both.groupBy(*by, F.col("_q").alias(t)).agg(agg.alias(name))
+
+
+def range_max(rows: DataFrame, t: str, value: str, half: int, name: str = "value",
+              by: Sequence[str] = ()) -> DataFrame:
+    """``by + [t, name]``: greatest ``value`` within ±half of each distinct ``t`` (see
+    :func:`_block_range`)."""
+    return _block_range(rows, t, value, half, "max", name, by)
+
+
+def range_sum(rows: DataFrame, t: str, value: str, half: int, name: str = "value",
+              by: Sequence[str] = ()) -> DataFrame:
+    """``by + [t, name]``: sum of ``value`` within ±half of each distinct ``t``."""
+    return _block_range(rows, t, value, half, "sum", name, by)
 
 
 def range_counts(df: DataFrame, t: str, counted: Column, half: int, name: str,
-                 by: Sequence[str] = (), bucket: int | None = None) -> DataFrame:
+                 by: Sequence[str] = ()) -> DataFrame:
     """``by + [t, name]``, one row per distinct ``by + t`` of ``df``: rows with
     ``counted`` true and the same ``by`` whose ``t`` lies within ±half (ends included)."""
     hist = df.groupBy(*by, t).agg(F.sum(counted.cast("long")).alias("_n"))
-    return range_aggregate(hist, t, "_n", half, "sum", by=by, bucket=bucket, name=name)
+    return range_sum(hist, t, "_n", half, name, by).withColumn(name, F.col(name).cast("long"))
 
 
 def range_counts_then_max(df: DataFrame, t: str, counted: Column, count_half: int,
-                          max_half: int, count_name: str, max_name: str,
-                          bucket: int | None = None) -> DataFrame:
+                          max_half: int, count_name: str, max_name: str) -> DataFrame:
     """``[t, count_name, max_name]`` per distinct ``t``: the whole-table ±count_half count,
     and the greatest such count among distinct times within ±max_half."""
-    counts = range_counts(df, t, counted, count_half, count_name, bucket=bucket)
-    maxes = range_aggregate(counts, t, count_name, max_half, "max", bucket=bucket, name=max_name)
+    counts = range_counts(df, t, counted, count_half, count_name)
+    maxes = range_max(counts, t, count_name, max_half, max_name)
     return counts.join(maxes, [t])
 
 
 def rolling_count_by(df: DataFrame, t: str, by: str | Column, counted: Column, half: int,
-                     name: str, bucket: int | None = None) -> DataFrame:
+                     name: str) -> DataFrame:
     """Add ``name``: rows with ``counted`` true, the same ``by`` value and ``t`` within ±half."""
     base = df.withColumn("_key", _col(by))
-    counts = range_counts(base, t, counted, half, name, by=["_key"], bucket=bucket)
+    counts = range_counts(base, t, counted, half, name, by=["_key"])
     return base.join(counts, ["_key", t], "left").drop("_key")
 
 
-def rolling_count(df: DataFrame, t: str, counted: Column, half: int, name: str,
-                  bucket: int | None = None) -> DataFrame:
+def rolling_count(df: DataFrame, t: str, counted: Column, half: int, name: str) -> DataFrame:
     """Add ``name``: rows with ``counted`` true whose ``t`` is within ±half, over the whole table."""
-    return df.join(range_counts(df, t, counted, half, name, bucket=bucket), [t], "left")
+    return df.join(range_counts(df, t, counted, half, name), [t], "left")
 
 
 def rolling_count_then_max(df: DataFrame, t: str, counted: Column, count_half: int,
-                           max_half: int, count_name: str, max_name: str,
-                           bucket: int | None = None) -> DataFrame:
+                           max_half: int, count_name: str, max_name: str) -> DataFrame:
     """Add a whole-table ±count_half count, and the greatest such count within ±max_half."""
-    both = range_counts_then_max(df, t, counted, count_half, max_half, count_name, max_name,
-                                 bucket)
+    both = range_counts_then_max(df, t, counted, count_half, max_half, count_name, max_name)
     return df.join(both, [t], "left")
 
 
