@@ -22,7 +22,7 @@ from strata.operators.ordering import (
 )
 from strata.operators.quality import batch_verdicts, check_schema, gate_batches
 from strata.operators.windows import (
-    first_per_key, positions, range_counts, range_max, range_sum, range_counts_then_max, rolling_count,
+    first_per_key, positions, range_aggregate, range_counts, range_max, range_sum, range_counts_then_max, rolling_count,
     rolling_count_by,
     rolling_count_then_max, sequential_split, standard_scale,
 )

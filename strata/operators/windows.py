@@ -1,12 +1,14 @@
 """Window operators that stay distributed.
 
 Centred range windows over the whole table would run in one partition if written
-as ``Window.orderBy(t).rangeBetween(-h, h)``, and Spark's sliding range frame
-re-aggregates its whole frame for every row. Here rows are first reduced to a
+as ``Window.orderBy(t).rangeBetween(-h, h)``. Here rows are first reduced to a
 histogram of distinct times (a partial aggregate, so a burst of rows at one
-time shrinks map-side); sums and maxima over ``[t - h, t + h]`` are then built
-from running aggregates within blocks of width ``2h + 1`` (see
-:func:`_block_range`), partitioned by key and block, in time linear in the rows.
+time shrinks map-side). Counts then run as range frames per time bucket: each
+histogram row is copied into the one or two buckets within ``h`` of it and the
+frame runs per bucket. Maxima (and, on request, sums) are built from running
+aggregates within blocks of width ``2h + 1`` (see :func:`_block_range`), which
+stays linear where a range frame, re-aggregating its frame for every row, would
+not.
 
 Ranking over a whole table or a hot group uses :func:`positions`, which ranks by
 range partitioning instead of funnelling a group into one task.
@@ -26,6 +28,30 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _replicate(hist: DataFrame, t: str, half: int, bucket: int) -> DataFrame:
+    """Copy each row into every bucket of width ``bucket`` within ``half`` of ``t``."""
+    lo = F.floor((F.col(t) - F.lit(half)) / F.lit(bucket))
+    hi = F.floor((F.col(t) + F.lit(half)) / F.lit(bucket))
+    return hist.withColumn("_b", F.explode(F.sequence(lo, hi)))
+
+
+def range_aggregate(hist: DataFrame, t: str, value: str, half: int, how: str = "sum",
+                    by: Sequence[str] = (), bucket: int | None = None,
+                    name: str = "value") -> DataFrame:
+    """For each row of ``hist`` (one per distinct ``by + t``), aggregate ``value`` over
+    the rows of the same ``by`` whose ``t`` lies within ``half``, both ends included.
+
+    ``how`` is ``sum`` or ``max``. Returns ``by + [t, name]``.
+    """
+    bucket = bucket or max(8 * half, 1)
+    copies = _replicate(hist, t, half, bucket)
+    w = Window.partitionBy(*by, "_b").orderBy(F.col(t)).rangeBetween(-half, half)
+    fn = {"sum": F.sum, "max": F.max}[how]
+    out = copies.withColumn(name, fn(F.col(value)).over(w))
+    own = F.floor(F.col(t) / F.lit(bucket)) == F.col("_b")
+    return out.where(own).select(*by, t, name)
+
+
 def _block_range(rows: DataFrame, t: str, value: str, half: int, how: str, name: str,
                  by: Sequence[str] = ()) -> DataFrame:
     """``by + [t, name]`` per distinct ``by + t`` (integer ``t``): the sum or the maximum
@@ -78,11 +104,20 @@ def range_sum(rows: DataFrame, t: str, value: str, half: int, name: str = "value
 
 
 def range_counts(df: DataFrame, t: str, counted: Column, half: int, name: str,
-                 by: Sequence[str] = ()) -> DataFrame:
+                 by: Sequence[str] = (), method: str = "frame") -> DataFrame:
     """``by + [t, name]``, one row per distinct ``by + t`` of ``df``: rows with
-    ``counted`` true and the same ``by`` whose ``t`` lies within ±half (ends included)."""
+    ``counted`` true and the same ``by`` whose ``t`` lies within ±half (ends included).
+
+    ``method`` ``frame`` runs a range frame per time bucket (fast while few
+    distinct times fall within ±half); ``blocks`` uses :func:`range_sum`, linear
+    however dense the times are.
+    """
     hist = df.groupBy(*by, t).agg(F.sum(counted.cast("long")).alias("_n"))
-    return range_sum(hist, t, "_n", half, name, by).withColumn(name, F.col(name).cast("long"))
+    if method == "blocks":
+        out = range_sum(hist, t, "_n", half, name, by)
+    else:
+        out = range_aggregate(hist, t, "_n", half, "sum", by=by, name=name)
+    return out.withColumn(name, F.col(name).cast("long"))
 
 
 def range_counts_then_max(df: DataFrame, t: str, counted: Column, count_half: int,

@@ -11,11 +11,11 @@ events = st.lists(st.tuples(st.sampled_from(["a", "b", "hot"]), st.integers(0, 4
 
 
 @settings(max_examples=8, deadline=None)
-@given(events, st.sampled_from([0, 7, 30, 450]))
-def test_range_counts_equal_brute_force(spark, rows, half):
+@given(events, st.sampled_from([0, 7, 30, 450]), st.sampled_from(["frame", "blocks"]))
+def test_range_counts_equal_brute_force(spark, rows, half, method):
     df = spark.createDataFrame(rows, "k string, t long, c boolean")
     got = {(r.k, r.t): r.n for r in
-           range_counts(df, "t", F.col("c"), half, "n", by=["k"]).collect()}
+           range_counts(df, "t", F.col("c"), half, "n", by=["k"], method=method).collect()}
     want = {(k, t): sum(1 for k2, t2, c2 in rows if k2 == k and abs(t2 - t) <= half and c2)
             for k, t, _ in rows}
     assert got == want
