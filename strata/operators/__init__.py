@@ -2,7 +2,7 @@
 
 from strata.operators.aggregates import (
     column_moments, count_where, distinct_values, drop_duplicate_rows, grouped_share,
-    high_water_mark, ingest_log, mean_of_sums, partition_counts,
+    high_water_mark, mean_of_sums, partition_counts,
 )
 from strata.operators.columns import (
     cast_columns, default_label, drop_columns, fill_nulls, normalize_name, normalize_names,

@@ -82,17 +82,3 @@ def column_moments(df: DataFrame, col, ddof: int = 1) -> DataFrame:
     std = F.stddev_samp(col) if ddof == 1 else F.stddev_pop(col)
     return df.agg(F.count(_col(col)).alias("n"), F.avg(_col(col)).alias("mean"),
                   std.alias("std"))
-
-
-def ingest_log(batches: DataFrame, keys: Sequence[str] = ("nagios_server", "slice_start", "slice_end")) -> DataFrame:
-    """Shape, duration and error per fetched batch.
-
-    ``batches`` holds one row per fetched entry (or one marker row per empty or
-    failed request) with ``_duration_ms`` and ``_error`` columns.
-    """
-    return batches.groupBy(*keys).agg(
-        F.count("state_history_id").alias("rows"),
-        F.max("_columns").alias("columns"),
-        F.max("_duration_ms").alias("duration_ms"),
-        F.max("_error").alias("error"),
-    )

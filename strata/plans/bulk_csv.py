@@ -1,6 +1,6 @@
 """Bulk CSV: zipped all-text CSV → rows bucketed by the digits of an id → partitioned Parquet.
 
-Large survey extracts arrive as zip archives of CSV files. Every field is
+Large respondent extracts arrive as zip archives of CSV files. Every field is
 loaded as text (no inference, so leading zeros and odd values survive); each
 row is assigned to one of ``n`` buckets from the digits of its respondent id,
 and the rows are written partitioned by bucket. The per-bucket counts are

@@ -112,7 +112,7 @@ def test_text_files_skip_invalid_utf8(spark, scratch_dir):
     with open(f"{scratch_dir}/ok.txt", "wb") as f:
         f.write("line\r\n  é\n".encode("utf-8"))
     with open(f"{scratch_dir}/bad.bin", "wb") as f:
-        f.write(b"\xff\xfe\x00bad")
+        f.write(b"\xff\xfe\x00bad")  # made-up bytes that are not valid UTF-8
     rows = {os.path.basename(r.path): r.text for r in read_text_files(spark, scratch_dir).collect()}
     assert rows == {"ok.txt": "line\r\n  é\n"}
 
