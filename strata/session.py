@@ -25,6 +25,7 @@ def build_session(master: str = "local[*]", app: str = "strata", shuffle_partiti
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     for key, value in (conf or {}).items():
         builder = builder.config(key, value)
