@@ -3,7 +3,10 @@
 Rewrites are staged: the new partition contents are first written completely
 to a staging folder made by the same run, and only then swapped in with a
 dynamic partition overwrite, so the input is never deleted before its
-replacement exists. Partitions not being rewritten keep their files.
+replacement exists. Partitions not being rewritten keep their files. The swap
+of a partition at job commit is not atomic, so the staging folder is removed
+only after the swap succeeded: if a commit is interrupted, the staged copy
+still holds the complete partition contents.
 """
 
 from __future__ import annotations
