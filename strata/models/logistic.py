@@ -41,19 +41,24 @@ def _assembled(df: DataFrame, features: Sequence[str], label: str) -> DataFrame:
 
 
 def tune_l2(train: DataFrame, evaluation: DataFrame, features: Sequence[str], label: str,
-            grid: Sequence[float], parallelism: int = 4) -> list[tuple[float, float]]:
+            grid: Sequence[float], parallelism: int = 4) -> list[tuple[float, float | None]]:
     """Fit one regression per penalty on ``train``; ROC AUC of each on ``evaluation``.
 
-    Inputs should be materialised (checkpointed) first: every fit passes over them.
+    The AUC is null when the evaluation rows hold a single class (it is undefined
+    there). Inputs should be materialised (checkpointed) first: every fit passes
+    over them.
     """
     tr = _assembled(train, features, label)
     ev = _assembled(evaluation, features, label)
     n = tr.count()
+    classes = ev.select(label).distinct().count()
     scorer = BinaryClassificationEvaluator(rawPredictionCol="probability", labelCol=label,
                                            metricName="areaUnderROC")
 
-    def trial(l2: float) -> tuple[float, float]:
+    def trial(l2: float) -> tuple[float, float | None]:
         model = _regression(features, label, l2, n).fit(tr)
+        if classes < 2:
+            return l2, None
         preds = model.transform(ev).withColumn("probability", vector_element("probability", 1))
         return l2, float(scorer.evaluate(preds))
 
@@ -68,7 +73,7 @@ def vector_element(col: str, i: int) -> Column:
 
 
 def scaling_sql(source: str, target: str, mean: float, std: float | None,
-                flags: Sequence[str], passthrough: Sequence[str] = ()) -> str:
+                flags: Sequence[str]) -> str:
     """SELECT that adds the scaled feature and its interactions with each flag."""
     if std is None or std == 0 or (isinstance(std, float) and math.isnan(std)):
         scaled = "CAST(0.0 AS DOUBLE)"

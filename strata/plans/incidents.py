@@ -140,9 +140,12 @@ def l2_search(split: DataFrame, trials: int = 10) -> list[tuple[float, float]]:
     return tune_l2(train, evaluation, MODEL_INPUTS, "label", l2_grid(trials))
 
 
-def best_l2(results: list[tuple[float, float]]) -> float:
-    """Highest AUC; the smallest penalty on ties."""
-    return sorted(results, key=lambda r: (-(r[1] if not math.isnan(r[1]) else -1), r[0]))[0][0]
+def best_l2(results: list[tuple[float, float | None]]) -> float:
+    """Highest AUC; the smallest penalty on ties (a null AUC ranks last)."""
+    def rank(r):
+        auc = r[1]
+        return (-(auc if auc is not None and not math.isnan(auc) else -1.0), r[0])
+    return sorted(results, key=rank)[0][0]
 
 
 def scaler_stage(mean: float | None, std: float | None) -> SQLTransformer:
