@@ -121,10 +121,11 @@ def range_counts(df: DataFrame, t: str, counted: Column, half: int, name: str,
 
 
 def range_counts_then_max(df: DataFrame, t: str, counted: Column, count_half: int,
-                          max_half: int, count_name: str, max_name: str) -> DataFrame:
+                          max_half: int, count_name: str, max_name: str,
+                          method: str = "frame") -> DataFrame:
     """``[t, count_name, max_name]`` per distinct ``t``: the whole-table ±count_half count,
     and the greatest such count among distinct times within ±max_half."""
-    counts = range_counts(df, t, counted, count_half, count_name)
+    counts = range_counts(df, t, counted, count_half, count_name, method=method)
     maxes = range_max(counts, t, count_name, max_half, max_name)
     return counts.join(maxes, [t])
 

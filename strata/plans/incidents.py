@@ -78,9 +78,14 @@ def burst_features(incidents: DataFrame, full_precision: bool = False) -> DataFr
     base = incidents.withColumns({"_t": t, "_key": F.coalesce(F.col("close_notes"),
                                                                F.lit(NO_NOTES))})
     counted = F.col("number").isNotNull()
-    similar = range_counts(base, "_t", counted, SIMILAR_HALF_S * unit, "close_count", by=["_key"])
+    # Whole seconds bound a ±450 s frame to 901 distinct times; microseconds do not,
+    # so full-precision counts use the block method, linear however dense a burst is.
+    method = "blocks" if full_precision else "frame"
+    similar = range_counts(base, "_t", counted, SIMILAR_HALF_S * unit, "close_count",
+                           by=["_key"], method=method)
     nearby = range_counts_then_max(base, "_t", counted, NEARBY_HALF_S * unit,
-                                   SIMILAR_HALF_S * unit, "minute_count", "avg_count")
+                                   SIMILAR_HALF_S * unit, "minute_count", "avg_count",
+                                   method=method)
     # Both count tables have one row per distinct time (and note); the rows join back once.
     per_time = similar.join(nearby, ["_t"], "left")
     return base.join(per_time, ["_key", "_t"], "left").select(
