@@ -245,10 +245,21 @@ def capture(spark: SparkSession, archive_path: str, fetch: Callable, marks: Data
 
 
 def capture_daily(spark: SparkSession, archive_path: str, fetch: Callable,
-                  now: dt.datetime = NOW, commit: str | None = "append") -> CaptureRun:
-    """Per-server marks, daily slices, warnings only."""
-    return capture(spark, archive_path, fetch, high_water_marks_at(spark, archive_path), now,
-                   DAY_S, "warn", commit)
+                  now: dt.datetime = NOW, commit: str | None = "append",
+                  servers: DataFrame | None = None,
+                  default_start: dt.datetime | None = None) -> CaptureRun:
+    """Per-server marks, daily slices, warnings only.
+
+    Servers with no entries in the newest months have no mark and are not
+    polled; give ``servers`` and ``default_start`` to poll such servers from
+    that time.
+    """
+    marks = high_water_marks_at(spark, archive_path)
+    if servers is not None and default_start is not None:
+        new = (servers.select(SERVER).distinct().join(marks.select(SERVER), SERVER, "left_anti")
+               .withColumn("mark", F.lit(default_start).cast("timestamp")))
+        marks = marks.unionByName(new)
+    return capture(spark, archive_path, fetch, marks, now, DAY_S, "warn", commit)
 
 
 def capture_hourly(spark: SparkSession, archive_path: str, servers: DataFrame, fetch: Callable,

@@ -175,3 +175,16 @@ def test_stream_dedup_within_delay(spark, scratch_dir):
         dedup_to_folder(spark, f"{landing}/*", out, ck, schema, max_files_per_trigger=1)
     ids = sorted(r.state_history_id for r in spark.read.parquet(out).collect())
     assert ids == ["1", "2", "3", "9", "9"]
+
+
+def test_new_server_polled_from_default_start(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "archive")
+    _archive(spark, path, [[("1", "old", "2024-06-30 12:00:00")]])
+    log = _log_rows(spark, [("2", "old", "2024-06-30 18:00:00"), ("3", "new", "2024-06-30 06:00:00"),
+                            ("4", "new", "2024-06-20 00:00:00")])
+    servers = spark.createDataFrame([("old",), ("new",)], "nagios_server string")
+    run = cap.capture_daily(spark, path, cap.table_fetcher(log), commit=None, servers=servers,
+                            default_start=dt.datetime(2024, 6, 29, tzinfo=UTC))
+    assert sorted(r.state_history_id for r in run.rows.collect()) == ["2", "3"]
+    plain = cap.capture_daily(spark, path, cap.table_fetcher(log), commit=None)
+    assert sorted(r.state_history_id for r in plain.rows.collect()) == ["2"]
