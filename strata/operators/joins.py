@@ -96,8 +96,29 @@ def _name_finder(names, ahocorasick):
     return lambda text: {v for _, v in auto.iter(text)}
 
 
-def _match_names(batches, text_col: str, names_col: str, out_cols: Sequence[str]):
-    """Per partition: every name of the row's name group that its text contains."""
+def _load_names(stage: str, repo, group) -> list[str]:
+    """Names of one (repo, group) from the staged Parquet dataset (pruned by partition)."""
+    import pyarrow as pa
+    import pyarrow.dataset as ds
+    from pyarrow import fs as pafs
+
+    if stage.startswith("file:"):
+        local = stage[len("file:"):]
+        while local.startswith("//"):
+            local = local[1:]
+        filesystem, root = pafs.LocalFileSystem(), local
+    else:
+        filesystem, root = pafs.FileSystem.from_uri(stage)
+    keys = ds.partitioning(pa.schema([("repo", pa.string()), ("name_group", pa.int32())]),
+                           flavor="hive")
+    data = ds.dataset(root, filesystem=filesystem, format="parquet", partitioning=keys)
+    table = data.to_table(columns=["name"],
+                          filter=(ds.field("repo") == repo) & (ds.field("name_group") == int(group)))
+    return [n for n in table.column("name").to_pylist() if n]
+
+
+def _match_names(batches, stage: str):
+    """Per partition: for each file, every name of its (repo, group) that its text contains."""
     import pandas as pd
 
     try:
@@ -108,52 +129,56 @@ def _match_names(batches, text_col: str, names_col: str, out_cols: Sequence[str]
     cache: dict = {}
     for pdf in batches:
         rows = []
-        columns = [pdf[c] for c in out_cols]
-        for i, (repo, group, text, names) in enumerate(
-                zip(pdf["repo"], pdf["_group"], pdf[text_col], pdf[names_col])):
-            if text is None or names is None or len(names) == 0:
+        for repo, group, path, text in zip(pdf["repo"], pdf["_group"], pdf["path"], pdf["text"]):
+            if text is None:
                 continue
             finder = cache.get((repo, group))
             if finder is None:
                 if len(cache) > 64:
                     cache.clear()
-                finder = _name_finder([n for n in names if n], ahocorasick)
+                finder = _name_finder(_load_names(stage, repo, group), ahocorasick)
                 cache[(repo, group)] = finder
             for name in finder(text):
-                rows.append({**{c: col.iloc[i] for c, col in zip(out_cols, columns)}, "name": name})
-        yield pd.DataFrame(rows, columns=[*out_cols, "name"])
+                rows.append((repo, path, name))
+        yield pd.DataFrame(rows, columns=["repo", "path", "name"])
 
 
-def find_references(names: DataFrame, corpus: DataFrame, names_per_scan: int = 20_000) -> DataFrame:
+def find_references(names: DataFrame, corpus: DataFrame, names_per_scan: int = 20_000,
+                    stage: str | None = None) -> DataFrame:
     """For each ``(repo, name)``, the greatest ``path`` of ``corpus`` in that repo
     whose ``text`` contains ``name`` as an exact, case-sensitive substring.
 
-    No pair of (name, file) is formed: the names of a repo are split by hash into
-    groups of about ``names_per_scan``, and each file is scanned once per group
-    with an Aho-Corasick automaton (linear in the text). Names without a
-    referring file get no row. The name groups are joined to the files without
-    a planned broadcast: adaptive execution measures the materialised groups and
-    broadcasts them only when they are small, without computing them twice.
+    No pair of (name, file) is formed and no name list travels with the rows:
+    the distinct names are staged once (partitioned by repo and by a hash group
+    of about ``names_per_scan`` names), each file row carries only its repo's
+    group numbers, and each task loads a group's names from the staged table
+    once and scans its files with an Aho-Corasick automaton (linear in the
+    text). Names without a referring file get no row.
     """
+    from strata.session import work_dir
+
+    spark = names.sparkSession
+    stage = stage or work_dir(spark, "reference-names")
     distinct = names.select("repo", "name") \
-        .where(F.col("name").isNotNull() & (F.col("name") != "")).distinct()
+        .where(F.col("repo").isNotNull() & F.col("name").isNotNull() & (F.col("name") != "")) \
+        .distinct()
     per_repo = distinct.groupBy("repo").agg(F.count("*").alias("_n"))
-    grouped = (
-        distinct.join(per_repo, "repo")
-        .withColumn("_group", F.pmod(F.xxhash64("name"),
-                                     F.ceil(F.col("_n") / F.lit(names_per_scan))).cast("int"))
-        .groupBy("repo", "_group").agg(F.collect_list("name").alias("_names"))
-    )
+    # Partition folders must not start with "_": readers skip such paths.
+    grouped = distinct.join(per_repo, "repo").withColumn(
+        "name_group",
+        F.pmod(F.xxhash64("name"), F.ceil(F.col("_n") / F.lit(names_per_scan))).cast("int"))
+    grouped.select("repo", "name_group", "name").write.mode("overwrite") \
+        .partitionBy("repo", "name_group").parquet(stage)
+    groups = spark.read.parquet(stage) \
+        .select("repo", F.col("name_group").cast("int").alias("_group")).distinct()
     files = corpus.select("repo", "path", "text").where(F.col("text").isNotNull())
-    pairs = files.join(grouped, "repo") \
-        .sortWithinPartitions("repo", "_group")
+    pairs = files.join(groups, "repo").sortWithinPartitions("repo", "_group")
     schema = T.StructType([
         T.StructField("repo", T.StringType()),
         T.StructField("path", T.StringType()),
         T.StructField("name", T.StringType()),
     ])
-    hits = pairs.mapInPandas(
-        lambda it: _match_names(it, "text", "_names", ["repo", "path"]), schema)
+    hits = pairs.mapInPandas(lambda it: _match_names(it, stage), schema)
     return hits.groupBy("repo", "name").agg(F.max("path").alias("ref_path"))
 
 

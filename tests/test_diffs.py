@@ -92,3 +92,11 @@ def test_generation_and_report(spark):
     assert set(entries) == {"a", "b", "d"}
     assert entries["a"] == "a\nNo result\n" + "=" * 80
     assert entries["d"].startswith("d\n" + "z" * 100)
+
+
+def test_references_with_numeric_and_odd_repo_names(spark):
+    names = spark.createDataFrame([("007", "a.xml"), ("r/x y", "b.xml")], "repo string, name string")
+    corpus = spark.createDataFrame([("007", "007/p", "see a.xml"), ("r/x y", "r/x y/q", "b.xml!")],
+                                   "repo string, path string, text string")
+    got = {(r.repo, r.name): r.ref_path for r in find_references(names, corpus).collect()}
+    assert got == {("007", "a.xml"): "007/p", ("r/x y", "b.xml"): "r/x y/q"}
