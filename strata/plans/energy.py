@@ -18,11 +18,11 @@ from pyspark.sql import functions as F
 from strata.operators.aggregates import grouped_share
 from strata.operators.columns import drop_columns
 from strata.operators.filters import between, not_prefixed
-from strata.operators.quality import check_schema
+from strata.operators.quality import SchemaCheckError, check_schema
 from strata.session import table, work_dir
 from strata.sinks.catalog import replace_table_as
 from strata.sinks.files import overwrite_partitions, overwrite_table
-from strata.sources.files import csv_files, read_csv_like
+from strata.sources.files import first_lines, read_csv_like
 
 RAW_COLUMNS = 97
 RAW_LAST = "year"
@@ -68,18 +68,24 @@ RAW_CSV_OPTIONS = {"nullValue": "\\N", "emptyValue": ""}
 def silver_from_yearly_files(spark: SparkSession, root: str) -> DataFrame:
     """Silver rows from a folder of yearly raw CSV files.
 
-    Each file's own header is checked (97 fields ending in ``year``), the first
-    file's header gives the column names, imposed by position on every file with
-    all columns read as text; header lines inside the files are read as data and
-    dropped by the plant id filter.
+    Every file's own first line is checked in one distributed pass (97 fields,
+    the last ``year``); one file's header gives the column names, imposed by
+    position on every file with all columns read as text. Header lines inside
+    the files are read as data and dropped by the plant id filter.
     """
-    files = csv_files(spark, root)
-    if not files:
+    headers = first_lines(spark, root)
+    fields = F.split(F.col("line"), ",", -1)
+    bad = headers.where((F.size(fields) != RAW_COLUMNS) |
+                        (F.trim(F.get(fields, RAW_COLUMNS - 1)) != RAW_LAST)) \
+        .select("file", F.size(fields).alias("fields")).limit(20).collect()
+    if bad:
+        raise SchemaCheckError(
+            f"files without {RAW_COLUMNS} fields ending in {RAW_LAST!r}: "
+            + ", ".join(f"{r.file} ({r.fields})" for r in bad))
+    sample = headers.select(F.min("file")).first()[0]
+    if sample is None:
         raise ValueError(f"no CSV files below {root}")
-    for path in files:
-        check_schema(spark.read.options(**RAW_CSV_OPTIONS).option("header", True).csv(path),
-                     RAW_COLUMNS, RAW_LAST)
-    raw = read_csv_like(spark, root, files[0], infer=False, options=RAW_CSV_OPTIONS,
+    raw = read_csv_like(spark, root, sample, infer=False, options=RAW_CSV_OPTIONS,
                         recursive=True)
     return refine_plants(raw)
 
