@@ -37,7 +37,7 @@ from strata.operators.windows import (
 )
 from strata.session import reliable_checkpoint, table, work_dir
 from strata.sinks.catalog import register_external, replace_view
-from strata.sinks.files import write_jsonl
+from strata.sinks.files import balanced, write_jsonl
 from strata.sources.files import read_json
 
 # Phrases that mark a network incident (matched ignoring case).
@@ -235,7 +235,7 @@ def incident_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_by_month(incidents: DataFrame, path: str) -> None:
     """Write incidents partitioned by ``ym_opened``."""
-    incidents.write.mode("overwrite").partitionBy("ym_opened").parquet(path)
+    balanced(incidents, ["ym_opened"]).write.mode("overwrite").partitionBy("ym_opened").parquet(path)
 
 
 def month_rows(spark: SparkSession, path: str, month: str, name: str = "incidents_by_month") -> DataFrame:

@@ -25,24 +25,36 @@ def same_or_nested(a: str, b: str) -> bool:
     return a == b or a.startswith(b + "/") or b.startswith(a + "/")
 
 
-def append_partitioned(df: DataFrame, path: str, keys: Sequence[str] = (), fmt: str = "parquet") -> None:
+def balanced(df: DataFrame, keys: Sequence[str], balance: bool = True) -> DataFrame:
+    """Rows grouped by partition key before a partitioned write (``REBALANCE`` hint).
+
+    Without it every task writes a file into every partition it holds. Adaptive
+    execution sizes the rebalanced partitions: small ones are merged, and a hot
+    key is split over several tasks (and files) instead of one.
+    """
+    return df.hint("rebalance", *keys) if keys and balance else df
+
+
+def append_partitioned(df: DataFrame, path: str, keys: Sequence[str] = (), fmt: str = "parquet",
+                       balance: bool = True) -> None:
     """Add files under ``key=value`` directories; existing files stay."""
-    df.write.mode("append").format(fmt).partitionBy(*keys).save(path)
+    balanced(df, keys, balance).write.mode("append").format(fmt).partitionBy(*keys).save(path)
 
 
-def overwrite_partitions(df: DataFrame, path: str, keys: Sequence[str], fmt: str = "parquet") -> None:
+def overwrite_partitions(df: DataFrame, path: str, keys: Sequence[str], fmt: str = "parquet",
+                         balance: bool = True) -> None:
     """Replace only the partitions present in ``df``; other partitions keep their files.
 
     Spark writes the new files to a staging folder and swaps each touched
     partition at job commit, so a failed job leaves the dataset as it was.
     """
-    (df.write.mode("overwrite").format(fmt)
+    (balanced(df, keys, balance).write.mode("overwrite").format(fmt)
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy(*keys).save(path))
 
 
 def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", keys: Sequence[str] = (),
-                    sources: Sequence[str] = ()) -> None:
+                    sources: Sequence[str] = (), balance: bool = True) -> None:
     """Replace a whole dataset, optionally partitioned.
 
     Refuses when ``path`` is one of ``sources`` (or nested with one): a static
@@ -51,7 +63,7 @@ def overwrite_table(df: DataFrame, path: str, fmt: str = "parquet", keys: Sequen
     for src in sources:
         if same_or_nested(path, src):
             raise ValueError(f"refusing to overwrite {path!r}, which is also being read")
-    (df.write.mode("overwrite").format(fmt)
+    (balanced(df, keys, balance).write.mode("overwrite").format(fmt)
      .option("partitionOverwriteMode", "static")
      .partitionBy(*keys).save(path))
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.session import work_dir
-from strata.sinks.files import overwrite_partitions, overwrite_table
+from strata.sinks.files import balanced, overwrite_partitions, overwrite_table
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
@@ -83,11 +83,11 @@ def fragmented_values(spark: SparkSession, path: str, key: str, min_files: int =
 
 def _swap_in(spark: SparkSession, staged_df: DataFrame, path: str, key: str,
              stage: str, one_file: bool) -> None:
-    staged_df.write.mode("overwrite").partitionBy(key).parquet(stage)
+    balanced(staged_df, [key], not one_file).write.mode("overwrite").partitionBy(key).parquet(stage)
     staged = spark.read.parquet(stage)
     if one_file:
         staged = staged.repartition(key)
-    overwrite_partitions(staged, path, [key])
+    overwrite_partitions(staged, path, [key], balance=not one_file)
     remove_own_folder(spark, stage)
 
 
