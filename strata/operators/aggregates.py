@@ -23,16 +23,24 @@ def grouped_share(df: DataFrame, keys: Sequence[str], total: str, num: str, den:
                   total_places: int = 1, share_places: int = 3) -> DataFrame:
     """Per group: ``sum(total)`` rounded half up, and ``sum(num) / sum(den)`` rounded half up.
 
-    The ratio is null when the divisor sum is zero or null. Rounding is done on
-    decimals and only then cast to double, so half-up holds exactly.
+    The ratio is exact: with ``s = 10^share_places`` it is
+    ``sign(n*d) * ((2*s*|n| + |d|) div (2*|d|)) / s`` in integer division, so
+    no intermediate quotient is rounded. It is null when the divisor sum is
+    zero or null. Values are cast to double last.
     """
     agg = df.groupBy(*keys).agg(
         F.sum(total).alias("_t"), F.sum(num).alias("_n"), F.sum(den).alias("_d"))
-    share = F.round(F.try_divide(F.col("_n"), F.nullif(F.col("_d"), F.lit(0))), share_places)
+    scale = 10 ** share_places
+    units = F.expr(f"(2 * {scale} * abs(_n) + abs(_d)) div (2 * abs(_d))")
+    negative = (F.col("_n") < 0) != (F.col("_d") < 0)
+    signed = F.when(negative, -units).otherwise(units)
+    share = F.when(F.col("_d").isNull() | (F.col("_d") == 0) | F.col("_n").isNull(),
+                   F.lit(None)).otherwise(signed.cast(f"decimal(38,{share_places})")
+                                          / F.lit(scale))
     return agg.select(
         *keys,
         F.round(F.col("_t"), total_places).cast("double").alias(total_name),
-        share.cast("double").alias(share_name),
+        F.round(share, share_places).cast("double").alias(share_name),
     )
 
 
