@@ -203,10 +203,12 @@ def _fitted(spark: SparkSession, tables_dir: str):
     return model, mean, std
 
 
-def incident_model_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fit with the best penalty; the model (with its scaling stage) is saved."""
+def incident_model_fit(spark: SparkSession, tables_dir: str,
+                       model_path: str | None = None) -> DataFrame:
+    """Fit with the best penalty; the model (with its scaling stage) is saved to
+    ``model_path`` (default: a new folder under the checkpoint folder)."""
     model, mean, std = _fitted(spark, tables_dir)
-    model.write().overwrite().save(work_dir(spark, "incident-model"))
+    model.write().overwrite().save(model_path or work_dir(spark, "incident-model"))
     return spark.createDataFrame(coefficients(model, MODEL_INPUTS), "term string, coefficient double")
 
 
@@ -220,9 +222,19 @@ def incident_recent_features(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "minute_count", "label")
 
 
-def incident_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Last three days scored with the fitted model; published as ``incident_predictions``."""
-    model, _, _ = _fitted(spark, tables_dir)
+def incident_predictions(spark: SparkSession, tables_dir: str,
+                         model_path: str | None = None) -> DataFrame:
+    """Last three days scored with the fitted model; published as ``incident_predictions``.
+
+    With ``model_path`` the model saved by :func:`incident_model_fit` is used
+    (its scaling stage carries the training moments); otherwise it is fitted.
+    """
+    if model_path:
+        from pyspark.ml import PipelineModel
+
+        model = PipelineModel.load(model_path)
+    else:
+        model, _, _ = _fitted(spark, tables_dir)
     recent = recent_rows(burst_features(table(spark, tables_dir, "incidents")))
     rows = recent.select("number", "time_opened", "label", "avg_count", *FLAGS) \
         .withColumns({f"_{f}": F.col(f) for f in FLAGS})

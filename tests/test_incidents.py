@@ -78,15 +78,16 @@ def test_split_holds_out_last_quarter(spark):
     assert sorted(r.number for r in split) == ["X08", "X09"]
 
 
-def test_search_fit_and_predict(spark):
+def test_search_fit_and_predict(spark, scratch_dir):
     t = tables("sf0.01")
     search = inc.incident_l2_search(spark, t).collect()
     assert len(search) == 10
     assert all(0.0 <= r.auc <= 1.0 for r in search)
     assert max(r.auc for r in search) >= 0.7
-    coefs = {r.term: r.coefficient for r in inc.incident_model_fit(spark, t).collect()}
+    model_path = scratch_dir + "/model"
+    coefs = {r.term: r.coefficient for r in inc.incident_model_fit(spark, t, model_path).collect()}
     assert len(coefs) == 8 and coefs["scaled_log_avg_count"] > 0
-    preds = inc.incident_predictions(spark, t)
+    preds = inc.incident_predictions(spark, t, model_path)
     recent = inc.incident_recent_features(spark, t)
     assert preds.count() == recent.count()
     pos = preds.where("label")
