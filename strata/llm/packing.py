@@ -26,10 +26,12 @@ from strata.session import table, work_dir
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
-def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
+def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int,
+                  id_type: str = "<u4") -> DataFrame:
     """Token ids of every document (doc_id, text), longer ones cut into pieces of ``capacity``.
 
-    Returns doc_id, piece, start, length and ids (little-endian unsigned 32-bit).
+    Returns doc_id, piece, start, length and ids, as the bytes of numpy's ``id_type``:
+    little-endian and unsigned, with 32 bits, or 16 if the vocabulary allows.
     ``end_id`` closes each document; a null text is only that. The first piece of
     a longer document takes the remainder, so all others are full.
     """
@@ -42,7 +44,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: i
                 held: list[tuple] = []
                 for key, ids in zip(rows["doc_id"].astype("Int64"),
                                     encoder.encode(rows["text"].tolist())):
-                    ids = np.append(ids, end_id).astype("<u4")
+                    ids = np.append(ids, end_id).astype(id_type)
                     first = len(ids) % capacity or capacity
                     bounds = [0, *range(first, len(ids) + 1, capacity)]
                     held += [(key, n, a, b - a, ids[a:b].tobytes())
