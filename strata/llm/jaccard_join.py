@@ -23,6 +23,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import and_
 
 import numpy as np
 import pandas as pd
@@ -35,7 +37,7 @@ from strata.llm.components import connected_components
 from strata.llm.runs import as_bytes, chunks, hash_runs, joined, mix
 from strata.session import table, work_dir
 
-ORDERS = 2
+ORDERS = 3
 CHUNK_BYTES = 6_000_000
 
 _BLANK = np.zeros(256, bool)
@@ -171,32 +173,33 @@ def _gather(percent: int, buckets: int):
     return documents
 
 
-def _leading(sets: DataFrame, percent: int) -> DataFrame:
-    """The shingles of each set that a partner must share one of, under each order.
+def _with_leading(sets: DataFrame, percent: int) -> DataFrame:
+    """Add the shingles of each set that a partner must share one of, under each order.
 
     A set of n may lack at most n - ceil(n * percent / 100) shingles of a partner's,
     so one more than that suffices. Shingles of no other document come first in
-    every order; they use up places but need no row.
+    every order; they use up places but aren't listed. ``leading`` has those under
+    the first order, ``others`` those under each further one.
     """
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
+            found = []
             for s in batch.itertuples(index=False):
                 tokens = np.frombuffer(s.tokens, np.uint64)
                 classes = np.frombuffer(s.classes, np.uint8)
-                n = s.n_shingles
-                places = n + (-n * percent // 100) + 1 - (n - len(tokens))
-                for order in range(ORDERS):
-                    tie = mix(tokens + np.uint64(order << 60))
-                    first = tokens[np.lexsort((tie, classes))[:places]]
-                    out.append(pd.DataFrame({
-                        "order": order, "token": first.view(np.int64), "node": s.node,
-                        "n": n, "shared": len(tokens)}))
-            yield pd.concat(out)
+                places = len(tokens) + (-s.n * percent // 100) + 1
+                ties = [mix(tokens + np.uint64(order << 60)) for order in range(ORDERS)]
+                found.append([tokens[np.lexsort((tie, classes))[:places]].view(np.int64)
+                              for tie in ties])
+            yield pd.DataFrame({
+                "node": batch["node"], "n": batch["n"], "tokens": batch["tokens"],
+                "shared": batch["tokens"].map(len) // 8,
+                "leading": [f[0] for f in found], "others": [f[1:] for f in found]})
 
-    return sets.select("node", "n_shingles", "tokens", "classes").mapInPandas(
-        rows, "order int, token long, node long, n long, shared long")
+    return sets.select("node", "n", "tokens", "classes").mapInPandas(
+        rows, "node long, n long, tokens binary, shared long, leading array<long>, "
+        "others array<array<long>>")
 
 
 @F.pandas_udf(LongType())
@@ -207,12 +210,18 @@ def _overlap(left: pd.Series, right: pd.Series) -> pd.Series:
 
 
 def _compared(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) with their ``overlap`` and whether they ``link``."""
-    side = sets.select("node", F.col("n_shingles").alias("n"), "tokens")
-    left = side.toDF("a", "n_a", "tokens_a")
-    right = side.toDF("b", "n_b", "tokens_b")
+    """Pairs (a, b) with their ``overlap`` and whether they ``link``.
+
+    Pairs that share no leading shingle under one of the further orders can't
+    link and are left out before their sets are compared.
+    """
+    side = sets.select("node", "n", "tokens", "others")
+    left = side.toDF("a", "n_a", "tokens_a", "others_a")
+    right = side.toDF("b", "n_b", "tokens_b", "others_b")
+    meet = reduce(and_, [F.arrays_overlap(F.col("others_a")[i], F.col("others_b")[i])
+                         for i in range(ORDERS - 1)])
     overlap = F.col("overlap")
-    return (pairs.select("a", "b").join(left, "a").join(right, "b")
+    return (pairs.select("a", "b").join(left, "a").join(right, "b").where(meet)
             .select("a", "b", "n_a", "n_b", _overlap("tokens_a", "tokens_b").alias("overlap"))
             .select("a", "b", "overlap",
                     (overlap * 100 >= (F.col("n_a") + F.col("n_b") - overlap) * percent)
@@ -250,17 +259,16 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
         linkable.select("row", "doc_id", "digest").join(first, "digest", "left")
         .select("row", "doc_id", F.coalesce("node", "row").alias("node")), "set-members")
     sets = (rows.join(members.where("row = node").select("row", "node"), "row")
-            .select("node", "n_shingles", "tokens", "classes"))
-    sets = stored(sets, "distinct-sets")
-    leading = stored(_leading(sets, percent), "leading-shingles")
+            .select("node", F.col("n_shingles").alias("n"), "tokens", "classes"))
+    sets = stored(_with_leading(sets, percent), "distinct-sets")
+    leading = sets.select("node", "n", "shared", F.posexplode("leading").alias("place", "token"))
+    leading = leading.withColumn("place", F.col("place") + F.col("n") - F.col("shared"))
 
-    every_order = (1 << ORDERS) - 1
-    found = F.expr("bit_or(shiftleft(1, `order`)) AS orders")
     cleanest = F.min(F.struct((F.col("n") - F.col("shared")).alias("own"), "node"))
-    hubs = (leading.groupBy("order", "token").agg(cleanest.alias("hub"), F.count("*").alias("c"))
-            .where("c > 1").select("order", "token", F.col("hub.node").alias("hub")))
-    chosen = (leading.join(hubs, ["order", "token"]).where("node <> hub").groupBy("node", "hub")
-              .agg(F.count("*").alias("votes"), found).where(F.col("orders") == every_order)
+    hubs = (leading.groupBy("token").agg(cleanest.alias("hub"), F.count("*").alias("c"))
+            .where("c > 1").select("token", F.col("hub.node").alias("hub")))
+    chosen = (leading.join(hubs, "token").where("node <> hub").groupBy("node", "hub")
+              .agg(F.count("*").alias("votes"))
               .groupBy("node").agg(F.max_by("hub", F.struct("votes", "hub")).alias("hub")))
     near_hub = stored(_compared(chosen.toDF("a", "b"), sets, percent), "hub-links")
     joined_ = connected_components(near_hub.where("link"))
@@ -273,20 +281,21 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     leading = leading.join(place, "node").withColumn(
         "with_hub", F.coalesce("with_hub", "shared")).withColumn(
         "hub", F.coalesce("hub", "node"))
-    split = (leading.groupBy("order", "token")
+    split = (leading.groupBy("token")
              .agg(F.min("component").alias("low"), F.max("component").alias("high"))
-             .where("low < high").select("order", "token"))
-    leading = stored(leading.join(split, ["order", "token"], "left_semi"), "open-shingles")
-    other = leading.select("order", "token", *[F.col(c).alias(f"{c}_2") for c in (
-        "node", "n", "shared", "component", "hub", "with_hub")])
-    at_most = F.expr("CASE WHEN hub = hub_2 THEN least(with_hub, with_hub_2) "
-                     "+ least(shared - with_hub, shared_2 - with_hub_2) "
-                     "ELSE least(shared, shared_2) END")
-    pairs = (leading.join(other, ["order", "token"])
-             .where("node < node_2 AND component <> component_2")
-             .where(at_most * 100 >= (F.col("n") + F.col("n_2") - at_most) * percent)
-             .groupBy("node", "node_2").agg(found).where(F.col("orders") == every_order))
-    links = _compared(pairs.select("node", "node_2").toDF("a", "b"), sets, percent)
+             .where("low < high").select("token"))
+    leading = stored(leading.join(split, "token", "left_semi"), "open-shingles")
+    other = leading.select("token", *[F.col(c).alias(f"{c}_2") for c in (
+        "node", "n", "shared", "place", "component", "hub", "with_hub")])
+    by_hub = F.expr("CASE WHEN hub = hub_2 THEN least(with_hub, with_hub_2) "
+                    "+ least(shared - with_hub, shared_2 - with_hub_2) "
+                    "ELSE least(shared, shared_2) END")
+    # The first shingle that two sets share, by this order, leaves them only what follows it.
+    at_most = F.least(by_hub, F.expr("least(n - place, n_2 - place_2)"))
+    pairs = (leading.join(other, "token").where("node < node_2 AND component <> component_2")
+             .where(at_most * (100 + percent) >= (F.col("n") + F.col("n_2")) * percent)
+             .select("node", "node_2").distinct())
+    links = _compared(pairs.toDF("a", "b"), sets, percent)
     links = near_hub.where("link").select("a", "b").union(links.where("link").select("a", "b"))
 
     labels = members.join(connected_components(links), "node", "left").withColumn(
