@@ -30,6 +30,11 @@ def escape_xml(text) -> Column:
     return F.replace(c, F.lit(">"), F.lit("&gt;"))
 
 
+def escape_attribute(text) -> Column:
+    """Escape text for an XML attribute in double quotes."""
+    return F.replace(escape_xml(text), F.lit('"'), F.lit("&quot;"))
+
+
 def clean_context(text, limit: int = 7000) -> Column:
     """Reference-file text made into prompt context.
 

@@ -13,8 +13,8 @@ from strata.operators.filters import (
     not_prefixed, run_sql, since_anchor, tag_source_month, trailing_days,
 )
 from strata.operators.joins import (
-    anti_join, fanout_join, find_references, full_join, join_back, join_calendar,
-    left_join_mapped, left_lookups, right_join_distinct, semi_join, small_side,
+    anti_join, find_references, full_join, join_back, join_calendar,
+    left_join_mapped, left_lookups, right_join_distinct, semi_join,
 )
 from strata.operators.ordering import (
     first_keys, head_rows, latest_partitions, latest_values, sort_by, sort_steps, step_order,

@@ -1,36 +1,22 @@
 """Joins: dimension lookups, outer joins, semi joins and the text-reference join.
 
-Broadcasting is only applied behind :func:`small_side`, which checks the size of
-the side with a bounded count and otherwise leaves the choice to Catalyst and
-adaptive execution (sort-merge join with skew splitting).
+How a join runs is left to Spark: it broadcasts a side below its byte threshold,
+and otherwise sorts and merges, splitting skewed keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
+import ahocorasick
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DEFAULT_BROADCAST_ROWS = 200_000
 
-
-def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check runs ``limit(max_rows + 1).count()``, which stops reading once the
-    bound is passed, so it costs little even on a large input.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
-def join_calendar(facts: DataFrame, weeks: DataFrame, key: str | Sequence[str],
-                  max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def join_calendar(facts: DataFrame, weeks: DataFrame, key: str | Sequence[str]) -> DataFrame:
     """Inner equi-join of a fact table to a small calendar dimension."""
-    return facts.join(small_side(weeks, max_rows), key, "inner")
+    return facts.join(weeks, key, "inner")
 
 
 def join_back(df: DataFrame, derived: DataFrame, key: str | Sequence[str]) -> DataFrame:
@@ -59,16 +45,6 @@ def full_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     return left.join(right, list(keys), "full")
 
 
-def fanout_join(parent: DataFrame, children: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Left join on a coarse key: every child of the key pairs with every parent row.
-
-    Kept for parity with extracts that join on the order id alone; prefer
-    reducing each side to one row per key before joining when only the first
-    pair is needed.
-    """
-    return parent.join(children, key, "left")
-
-
 def right_join_distinct(counts: DataFrame, df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Right join on ``keys``, then drop the duplicate rows that ties create."""
     return counts.join(df, list(keys), "right").distinct()
@@ -83,12 +59,10 @@ def anti_join(df: DataFrame, keys_df: DataFrame, key: str | Sequence[str]) -> Da
     return df.join(keys_df, key, "left_anti")
 
 
-def _name_finder(names, ahocorasick):
+def _name_finder(names):
     """Function text → set of ``names`` occurring in it."""
     if not names:
         return lambda text: set()
-    if ahocorasick is None:
-        return lambda text: {n for n in names if n in text}
     auto = ahocorasick.Automaton()
     for n in names:
         auto.add_word(n, n)
@@ -121,11 +95,6 @@ def _match_names(batches, stage: str):
     """Per partition: for each file, every name of its (repo, group) that its text contains."""
     import pandas as pd
 
-    try:
-        import ahocorasick
-    except ImportError:  # exact, slower scan when the automaton library is absent
-        ahocorasick = None
-
     cache: dict = {}
     for pdf in batches:
         rows = []
@@ -136,7 +105,7 @@ def _match_names(batches, stage: str):
             if finder is None:
                 if len(cache) > 64:
                     cache.clear()
-                finder = _name_finder(_load_names(stage, repo, group), ahocorasick)
+                finder = _name_finder(_load_names(stage, repo, group))
                 cache[(repo, group)] = finder
             for name in finder(text):
                 rows.append((repo, path, name))

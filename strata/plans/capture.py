@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from strata.functions.records import explode_entries
 from strata.functions.times import backfill_windows
-from strata.operators.joins import anti_join, small_side
+from strata.operators.joins import anti_join
 from strata.operators.ordering import latest_partitions
 from strata.operators.quality import batch_verdicts, gate_batches
 from strata.session import work_dir
@@ -143,7 +143,7 @@ def table_fetcher(log: DataFrame) -> Callable[[DataFrame, int], tuple[DataFrame,
         buckets = slices.withColumn("_b", F.explode(F.sequence(
             F.floor(F.unix_seconds("slice_start") / step),
             F.floor(F.unix_seconds("slice_end") / step))))
-        joined = entries.join(small_side(buckets), [SERVER, "_b"]) \
+        joined = entries.join(buckets, [SERVER, "_b"]) \
             .where(F.col("_t").between(F.col("slice_start"), F.col("slice_end")))
         rows = joined.select(*BATCH_KEYS, *REPLY_FIELDS, F.lit(width).alias("_width"))
         requests = slices.select(*BATCH_KEYS, F.lit(None).cast("long").alias("duration_ms"),
@@ -170,11 +170,17 @@ def explode_replies(replies: DataFrame, source: str = SERVER) -> DataFrame:
 
 def http_fetcher(transport_factory: Callable, fail_on_error: bool = False
                  ) -> Callable[[DataFrame, int], tuple[DataFrame, DataFrame]]:
-    """Fetch over HTTP with an injected transport (see :mod:`strata.sources.http`)."""
+    """Fetch over HTTP with an injected transport (see :mod:`strata.sources.http`).
+
+    Replies are stored before rows and requests are derived from them, so each
+    slice is requested once.
+    """
 
     def fetch(slices: DataFrame, step_seconds: int) -> tuple[DataFrame, DataFrame]:
-        replies = fetch_windows(slices, transport_factory, SERVER, fail_on_error) \
-            .withColumnRenamed("source", SERVER)
+        folder = work_dir(slices.sparkSession, "http-replies")
+        fetch_windows(slices, transport_factory, SERVER, fail_on_error) \
+            .withColumnRenamed("source", SERVER).write.parquet(folder)
+        replies = slices.sparkSession.read.parquet(folder)
         rows = explode_replies(replies.where(F.col("error").isNull()))
         requests = replies.select(*BATCH_KEYS, "duration_ms", "error")
         return rows, requests
@@ -192,10 +198,16 @@ class CaptureRun:
     ingest_log: DataFrame    # one row per request: rows, columns, duration, error
     folder: str              # where the run stored its replies, logs and rows
 
+    @property
+    def failed(self) -> DataFrame:
+        """Slices whose request failed: give them to the next run as ``retry``."""
+        return self.ingest_log.where("error IS NOT NULL").select(*BATCH_KEYS)
+
 
 def capture(spark: SparkSession, archive_path: str, fetch: Callable, marks: DataFrame,
             now: dt.datetime, step_seconds: int, mode: str = "warn",
-            commit: str | None = "append", folder: str | None = None) -> CaptureRun:
+            commit: str | None = "append", folder: str | None = None,
+            retry: DataFrame | None = None) -> CaptureRun:
     """Fetch every slice back to each server's mark, gate the batches and add the
     accepted rows to the archive.
 
@@ -204,11 +216,17 @@ def capture(spark: SparkSession, archive_path: str, fetch: Callable, marks: Data
     ``append`` (new files in the month partitions), ``merge`` (distinct union
     per touched month, see :func:`merge_partitions`) or ``None``. The marks are
     stored first, so the archive is scanned for them once.
+
+    ``retry`` takes the slices that failed in an earlier run (``CaptureRun.failed``).
+    Marks move past a failed slice once newer ones are stored, so without it the
+    archive would keep a hole.
     """
     folder = folder or work_dir(spark, "capture")
     marks.write.mode("overwrite").parquet(f"{folder}/marks")
     slices, future = plan_slices(spark.read.parquet(f"{folder}/marks"), now, step_seconds)
     future.write.mode("overwrite").parquet(f"{folder}/future_marks")
+    if retry is not None:
+        slices = slices.select(*BATCH_KEYS).union(retry.select(*BATCH_KEYS)).distinct()
     rows, requests = fetch(slices, step_seconds)
     began = time.monotonic()
     rows.write.mode("overwrite").parquet(f"{folder}/replies")
@@ -247,7 +265,8 @@ def capture(spark: SparkSession, archive_path: str, fetch: Callable, marks: Data
 def capture_daily(spark: SparkSession, archive_path: str, fetch: Callable,
                   now: dt.datetime = NOW, commit: str | None = "append",
                   servers: DataFrame | None = None,
-                  default_start: dt.datetime | None = None) -> CaptureRun:
+                  default_start: dt.datetime | None = None,
+                  retry: DataFrame | None = None) -> CaptureRun:
     """Per-server marks, daily slices, warnings only.
 
     Servers with no entries in the newest months have no mark and are not
@@ -259,7 +278,7 @@ def capture_daily(spark: SparkSession, archive_path: str, fetch: Callable,
         new = (servers.select(SERVER).distinct().join(marks.select(SERVER), SERVER, "left_anti")
                .withColumn("mark", F.lit(default_start).cast("timestamp")))
         marks = marks.unionByName(new)
-    return capture(spark, archive_path, fetch, marks, now, DAY_S, "warn", commit)
+    return capture(spark, archive_path, fetch, marks, now, DAY_S, "warn", commit, retry=retry)
 
 
 def capture_hourly(spark: SparkSession, archive_path: str, servers: DataFrame, fetch: Callable,
@@ -274,7 +293,7 @@ def capture_hourly(spark: SparkSession, archive_path: str, servers: DataFrame, f
 def missed_entries(log: DataFrame, archive: DataFrame, marks: DataFrame | None = None) -> DataFrame:
     """Log entries at or before their server's mark whose id is absent from the archive."""
     marks = marks if marks is not None else high_water_marks(archive)
-    older = (log.select(*LOG_COLUMNS).join(small_side(marks), SERVER)
+    older = (log.select(*LOG_COLUMNS).join(marks, SERVER)
              .where(state_instant() <= F.col("mark")))
     ids = archive.select("state_history_id").distinct()
     return anti_join(older, ids, "state_history_id").select(*LOG_COLUMNS)

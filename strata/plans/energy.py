@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.aggregates import grouped_share
-from strata.operators.columns import drop_columns
+from strata.operators.columns import drop_columns, normalize_names
 from strata.operators.filters import between, not_prefixed
 from strata.operators.quality import SchemaCheckError, check_schema
 from strata.session import table, work_dir
@@ -76,7 +76,7 @@ def silver_from_yearly_files(spark: SparkSession, root: str) -> DataFrame:
     headers = first_lines(spark, root)
     fields = F.split(F.col("line"), ",", -1)
     bad = headers.where((F.size(fields) != RAW_COLUMNS) |
-                        (F.trim(F.get(fields, RAW_COLUMNS - 1)) != RAW_LAST)) \
+                        (F.lower(F.trim(F.get(fields, RAW_COLUMNS - 1))) != RAW_LAST)) \
         .select("file", F.size(fields).alias("fields")).limit(20).collect()
     if bad:
         raise SchemaCheckError(
@@ -87,7 +87,7 @@ def silver_from_yearly_files(spark: SparkSession, root: str) -> DataFrame:
         raise ValueError(f"no CSV files below {root}")
     raw = read_csv_like(spark, root, sample, infer=False, options=RAW_CSV_OPTIONS,
                         recursive=True)
-    return refine_plants(raw)
+    return refine_plants(normalize_names(raw))
 
 
 def refresh_years(spark: SparkSession, redelivery: DataFrame, silver_path: str) -> DataFrame:

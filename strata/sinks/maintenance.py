@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.session import work_dir
@@ -54,6 +54,13 @@ def newest_partitions(spark: SparkSession, path: str, key: str, n: int) -> list:
                   reverse=True)[:n]
 
 
+def in_partitions(key: str, values: Iterable) -> Column:
+    """Whether ``key`` is one of ``values``, null included."""
+    values = list(values)
+    found = F.col(key).isin([v for v in values if v is not None])
+    return F.when(F.col(key).isNull(), F.lit(None in values)).otherwise(found)
+
+
 def partition_file_stats(spark: SparkSession, path: str, keys: Sequence[str],
                          fmt: str = "parquet") -> DataFrame:
     """Per partition: data files, rows and bytes, from file metadata.
@@ -77,14 +84,14 @@ def fragmented_values(spark: SparkSession, path: str, key: str, min_files: int =
     """Values of ``key`` whose partition holds at least ``min_files`` files (metadata)."""
     stats = partition_file_stats(spark, path, [key])
     if values is not None:
-        stats = stats.where(F.col(key).isin(list(values)))
+        stats = stats.where(in_partitions(key, values))
     return [r[0] for r in stats.where(F.col("files") >= min_files).select(key).collect()]
 
 
 def _swap_in(spark: SparkSession, staged_df: DataFrame, path: str, key: str,
              stage: str, one_file: bool) -> None:
     balanced(staged_df, [key], not one_file).write.mode("overwrite").partitionBy(key).parquet(stage)
-    staged = spark.read.parquet(stage)
+    staged = spark.read.schema(staged_df.schema).parquet(stage)
     if one_file:
         staged = staged.repartition(key)
     overwrite_partitions(staged, path, [key], balance=not one_file)
@@ -100,7 +107,7 @@ def compact_partitions(spark: SparkSession, path: str, key: str,
     targets = fragmented_values(spark, path, key, 2, values)
     if not targets:
         return []
-    src = spark.read.parquet(path).where(F.col(key).isin(targets))
+    src = spark.read.parquet(path).where(in_partitions(key, targets))
     _swap_in(spark, src.repartition(key), path, key, work_dir(spark, "compact-stage"), True)
     return targets
 
@@ -118,7 +125,7 @@ def dedup_partitions(spark: SparkSession, src: str, dst: str, key: str,
     if fragmented_only:
         chosen = fragmented_values(spark, src, key, 2, chosen)
     if chosen is not None:
-        df = df.where(F.col(key).isin(chosen))
+        df = df.where(in_partitions(key, chosen))
     clean = df.dropDuplicates()
     if same_path(src, dst):
         _swap_in(spark, clean, dst, key, work_dir(spark, "dedup-stage"), False)
@@ -135,7 +142,7 @@ def merge_partitions(spark: SparkSession, path: str, new_rows: DataFrame, key: s
     if not touched:
         return []
     stored = spark.read.parquet(path)
-    existing = stored.where(F.col(key).isin([t for t in touched if t is not None]))
+    existing = stored.where(in_partitions(key, touched))
     merged = existing.unionByName(new_rows.select(*stored.columns)).dropDuplicates()
     _swap_in(spark, merged, path, key, work_dir(spark, "merge-stage"), False)
     return touched

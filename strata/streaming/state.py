@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.plans.capture import LOG_COLUMNS, MONTH, SERVER, month_tag, state_instant
+from strata.sinks.maintenance import in_partitions
 
 
 def single_file_source(path: str) -> str:
@@ -49,28 +50,35 @@ def ingest_stream(spark: SparkSession, source: str, dst: str, checkpoint: str,
          .partitionBy(MONTH).outputMode("append").trigger(availableNow=True).start(dst))
 
 
-def dedup_stream(stream: DataFrame, keys: Sequence[str] = ("state_history_id",),
-                 delay: str = "10 minutes") -> DataFrame:
-    """Drop re-fetched entries (same ``keys``) within an event-time delay.
+def dedup_to_folder(spark: SparkSession, source: str, dst: str, checkpoint: str,
+                    schema: T.StructType, keys: Sequence[str] = ("state_history_id",),
+                    max_files_per_trigger: int | None = None) -> None:
+    """Append each entry to ``dst`` the first time it arrives, however late that is.
 
-    Entries whose time is older than the watermark (event time minus ``delay``
-    of the latest entry seen) are late for the deduplication state and dropped;
-    entries without a readable time carry no event time and pass through.
+    Every batch is reduced to one row per ``keys`` and compared with what earlier
+    batches stored for the same months: an entry fetched again has the same time,
+    hence the same month. Entries without a readable time can't be placed and all
+    pass through. The result is partitioned by batch and month; a batch that is
+    repeated after a failure replaces its own part.
     """
-    timed = stream.withColumn("_event_time", state_instant())
-    dated = timed.where(F.col("_event_time").isNotNull()) \
-        .withWatermark("_event_time", delay).dropDuplicatesWithinWatermark(list(keys))
-    undated = timed.where(F.col("_event_time").isNull())
-    return dated.unionByName(undated).drop("_event_time")
-
+    stored_type = T.StructType([*[schema[c] for c in LOG_COLUMNS],
+                                T.StructField("batch", T.LongType()),
+                                T.StructField(MONTH, T.StringType())])
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        tagged = batch.withColumn(MONTH, month_tag())
+        new = tagged.where(state_instant().isNotNull()).dropDuplicates(list(keys))
+        if batch_id:
+            months = [r[0] for r in new.select(MONTH).distinct().collect()]
+            stored = (batch.sparkSession.read.schema(stored_type).parquet(dst)
+                      .where(F.col("batch") < batch_id).where(in_partitions(MONTH, months)))
+            new = new.join(stored.select(*keys), list(keys), "left_anti")
+        new = new.unionByName(tagged.where(state_instant().isNull()))
+        new.write.mode("overwrite").partitionBy(MONTH).parquet(f"{dst}/batch={batch_id}")
 
-def dedup_to_folder(spark: SparkSession, source: str, dst: str, checkpoint: str,
-                    schema: T.StructType, delay: str = "10 minutes",
-                    max_files_per_trigger: int | None = None) -> None:
     stream = read_stream(spark, source, schema, max_files_per_trigger).select(*LOG_COLUMNS)
-    _run(dedup_stream(stream, delay=delay).writeStream.format("parquet")
-         .option("checkpointLocation", checkpoint).outputMode("append")
-         .trigger(availableNow=True).start(dst))
+    _run(stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
 
 
 def month_counts_stream(spark: SparkSession, source: str, dst: str, checkpoint: str,

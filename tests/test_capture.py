@@ -188,3 +188,58 @@ def test_new_server_polled_from_default_start(spark, scratch_dir):
     assert sorted(r.state_history_id for r in run.rows.collect()) == ["2", "3"]
     plain = cap.capture_daily(spark, path, cap.table_fetcher(log), commit=None)
     assert sorted(r.state_history_id for r in plain.rows.collect()) == ["2"]
+
+
+def test_null_month_is_compacted_and_merged(spark, scratch_dir):
+    from strata.sinks.maintenance import compact_partitions, merge_partitions
+
+    path = os.path.join(scratch_dir, "archive")
+    for i in (1, 2):
+        spark.createDataFrame([(i, None), (i, "2024-01")], "id int, m string").coalesce(1) \
+            .write.mode("append").partitionBy("m").parquet(path)
+    assert None in compact_partitions(spark, path, "m")
+    assert {r.files for r in partition_file_stats(spark, path, ["m"]).collect()} == {1}
+    merge_partitions(spark, path, spark.createDataFrame([(3, None)], "id int, m string"), "m")
+    assert sorted(r.id for r in spark.read.parquet(path).where("m IS NULL").collect()) == [1, 2, 3]
+
+
+def test_stream_keeps_late_entries_and_drops_repeated_ones(spark, scratch_dir):
+    from strata.streaming.state import dedup_to_folder
+
+    source, out = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "out")
+    batches = [[("1", "s", "2024-06-30 00:00:00"), ("1", "s", "2024-06-30 00:00:00")],
+               [("1", "s", "2024-06-30 00:00:00"), ("2", "s", "2024-01-01 00:00:00")],
+               [("3", "s", "2023-12-31 00:00:00"), ("2", "s", "2024-01-01 00:00:00")]]
+    for items in batches:
+        rows = _log_rows(spark, items)
+        rows.coalesce(1).write.mode("append").parquet(source)
+        dedup_to_folder(spark, source, out, os.path.join(scratch_dir, "cp"), rows.schema)
+    assert sorted(r.state_history_id for r in spark.read.parquet(out).collect()) == ["1", "2", "3"]
+
+
+def test_failed_slice_is_asked_once_and_again_in_the_next_run(spark, scratch_dir):
+    calls = os.path.join(scratch_dir, "calls")
+    archive = os.path.join(scratch_dir, "archive")
+    cap.tag_rows(_log_rows(spark, [("0", "s", "2024-06-28 00:00:00")])).write.partitionBy(
+        cap.MONTH).parquet(archive)
+    os.makedirs(calls)
+
+    def service(fail):
+        def factory():
+            def transport(server, *epochs):
+                start, end = (dt.datetime.fromtimestamp(e, UTC) for e in epochs)
+                with open(os.path.join(calls, f"{fail}-{start.day}-{end.day}"), "a") as file:
+                    file.write("x")
+                if fail and start.day == 29 and end.day == 30:
+                    raise OSError("made-up failure")
+                entry = dict.fromkeys(cap.REPLY_FIELDS, "1") | {
+                    "state_time": start.strftime("%Y-%m-%d %H:%M:%S")}
+                return json.dumps({cap.REPLY_LIST: [entry]})
+            return transport
+        return cap.http_fetcher(factory)
+
+    first = cap.capture_daily(spark, archive, service(True), NOW)
+    assert [r.slice_start.day for r in first.failed.collect()] == [29]
+    assert {open(p).read() for p in glob.glob(calls + "/*")} == {"x"}
+    second = cap.capture_daily(spark, archive, service(False), NOW, retry=first.failed)
+    assert "2024-06-29 00:00:00" in {r.state_time for r in second.rows.collect()}

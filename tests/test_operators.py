@@ -7,7 +7,7 @@ from strata.models import score_rows
 from strata.operators import (
     count_where, default_label, distinct_values, fill_nulls, filter_between, filter_equals,
     filter_in, filter_not_null, head_rows, normalize_names, run_sql, select_as, since_anchor,
-    small_side, sort_steps, tag_source_month, union_all,
+    sort_steps, tag_source_month, union_all,
 )
 from strata.operators.quality import same_rows
 from strata.sinks import csv_to_parquet, partition_file_stats, register_external, write_csv
@@ -33,7 +33,6 @@ def test_filters_and_counts(spark):
     assert filter_equals(df, id=3, st="TX").count() == 1
     assert count_where(df, F.col("v") > 0.5).first().rows == 2
     assert distinct_values(union_all([df, df]), ["st"]).count() == 4
-    assert small_side(df, max_rows=2) is df
 
 
 def test_time_filters_and_tags(spark):
