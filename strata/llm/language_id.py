@@ -23,7 +23,7 @@ UNKNOWN = "und"
 BUCKETS = 1 << 16
 SIZES = (2, 3, 4)
 SEGMENT = 160
-RUNS_KEPT = 2_000_000
+RUNS_KEPT = 500_000
 
 _FACTORS = mix(np.arange(11, 11 + max(SIZES), dtype=np.uint64)) | np.uint64(1)
 

@@ -16,7 +16,7 @@ from strata.llm.crf import (BEGIN, OUTSIDE, SecretTagger, example_lines, file_fe
 from strata.llm.runs import KnownRuns, as_bytes, chunks, hash_runs, joined, sums_between
 from strata.session import table
 
-RUNS_KEPT = 1_000_000
+RUNS_KEPT = 500_000
 
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "tagged")
