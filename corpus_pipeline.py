@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.batches import use_small_batches
 from strata.llm.decontamination import benchmark_overlaps
 from strata.llm.encoding import tokenizer_path
 from strata.llm.jaccard_join import similar_documents
@@ -53,6 +54,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep all documents, with every secret in their texts replaced."""
+    use_small_batches(spark)
     changed = docs.withColumn("text", redacted(F.col("text"), train_scanner()))
     return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)
                               ).select(*docs.columns)

@@ -33,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
+from strata.llm.batches import use_small_batches
 from strata.llm.components import connected_components
 from strata.llm.runs import as_bytes, chunks, hash_runs, joined, mix
 from strata.session import table, work_dir
@@ -237,6 +238,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 75) -> Dat
     any others; a null doc_id never names a group, unless all of its members lack one.
     """
     spark = docs.sparkSession
+    use_small_batches(spark)
     buckets = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
 
     def stored(df: DataFrame, name: str) -> DataFrame:

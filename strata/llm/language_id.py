@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.llm.batches import use_small_batches
 from strata.llm.runs import KnownRuns, as_bytes, chunks, hash_runs, joined, mix, sums_between
 from strata.session import table
 
@@ -208,6 +209,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
         return pd.DataFrame({"lang_pred": np.where(lettered, names, UNKNOWN),
                              "score": np.where(lettered, scores.max(1), 0.0)})
 
+    use_small_batches(docs.sparkSession)
     kept = [c for c in docs.columns if c not in ("lang_pred", "score", "rejected")]
     return (docs.withColumn("_found", predict(F.col(text)))
             .select(*kept, "_found.lang_pred", "_found.score")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.llm.batches import use_small_batches
 from strata.llm.encoding import text_encoder, tokenizer_path
 from strata.session import table, work_dir
 
@@ -52,6 +53,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: i
                 yield pd.DataFrame(held, columns=["doc_id", "piece", "start", "length", "ids"]
                                    ).astype({"doc_id": "Int64"})
 
+    use_small_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInPandas(pieces, _PIECES)
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.llm.batches import use_small_batches
 from strata.llm.crf import (BEGIN, OUTSIDE, SecretTagger, example_lines, file_feature, fit_tagger,
                             value_bounds)
 from strata.llm.runs import KnownRuns, as_bytes, chunks, hash_runs, joined, sums_between
@@ -157,6 +158,7 @@ def redacted(text: Column, scanner: SecretScanner, mark: str = "[secret]") -> Co
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document of ``documents``: counts, a digest of the patterns' spans, all spans."""
+    use_small_batches(spark)
     docs = table(spark, tables_dir, "documents")
     found = docs.select("doc_id", secret_spans(F.col("text"), train_scanner()).alias("found"))
     base = F.filter("found", lambda s: s["kind"] != "tagged")

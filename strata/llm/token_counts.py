@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from strata.llm.batches import use_small_batches
 from strata.llm.encoding import tokenizer_path
 from strata.llm.runs import KnownRuns, as_bytes, chunks, hash_runs, joined, sums_between
 from strata.session import table
@@ -179,6 +180,7 @@ def count_tokens(text: Column, model_file: str) -> Column:
 def document_token_counts(spark: SparkSession, tables_dir: str, limit: int = 4096,
                           tokenizer_dir: str | None = None) -> DataFrame:
     """Bytes and tokens of every document, and whether its tokens exceed ``limit``."""
+    use_small_batches(spark)
     docs = table(spark, tables_dir, "documents")
     counted = docs.select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),

@@ -10,6 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.llm.batches import use_small_batches
 from strata.llm.encoding import text_encoder, tokenizer_path
 from strata.llm.wavelet import WaveletMatrix
 from strata.session import table, work_dir
@@ -62,6 +63,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         if held:
             yield close()
 
+    use_small_batches(docs.sparkSession)
     (docs.select("doc_id", "text").repartitionByRange("doc_id")
      .sortWithinPartitions("doc_id", "text").mapInPandas(files, _FILES)
      .write.option("maxRecordsPerFile", 1).option("compression", "none").parquet(path))
