@@ -24,8 +24,14 @@ SEQUENCE_TOKENS = 1024
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Stored documents with a number per row, since a doc_id may be null or repeated."""
-    return docs.withColumn("_row", F.monotonically_increasing_id())
+    """Documents with a number per row, since a doc_id may be null or repeated.
+
+    They are written with their numbers and reread: numbers given anew by each scan
+    would depend on how its files are split, which changes with the cores at hand.
+    """
+    path = work_dir(docs.sparkSession, "numbered")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from strata.llm import (decontamination, jaccard_join, language_id, licenses, packing, secret_scan,
                         token_files)
 from strata.llm.crf import example_lines
@@ -191,6 +192,21 @@ def test_languages_of_held_out_documents(spark):
     assert [r.lang_pred == "und" for r in odd] == [True, True, True, False]
 
 
+def test_row_numbers_outlast_other_file_splits(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "docs")
+    frame(spark, words(11, 60)).repartition(12).write.parquet(path)
+    rows = corpus_pipeline._numbered(spark.read.parquet(path))
+    before = {r.doc_id: r._row for r in rows.select("doc_id", "_row").collect()}
+    setting = "spark.sql.files.maxPartitionBytes"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, "1k")
+    try:
+        after = {r.doc_id: r._row for r in rows.select("_row", "doc_id").collect()}
+    finally:
+        spark.conf.set(setting, usual)
+    assert after == before and len(set(after.values())) == 60
+
+
 def test_empty_tables(spark, scratch_dir, scanner):
     none = frame(spark, ["x"]).where("false")
     items = spark.createDataFrame([], "item_id long, text string")
