@@ -1,18 +1,17 @@
 """License notices in documents: MinHash retrieves candidates, exact containment decides.
 
-Every ``STEP`` words begins a text window of ``SHINGLES`` overlapping three-word
-shingles. Templates are cut into parts short enough to lie within one window
-wherever they stand. For each of ``BANDS`` hash functions, a window and a part
-collide if they have the same smallest shingle; a part of six shingles, lying in
-a window of ten, is missed by all bands with a chance of 0.4 ** 10, about 1 in
-10,000, one of three shingles in the two windows that hold it with 0.7 ** 20, 1
-in 1,250. The shingles of colliding windows are then compared exactly.
-Everything is Spark expressions and joins.
+Every word begins a window of ``SHINGLES`` overlapping three-word shingles, in
+documents as in templates. Two windows collide if the smallest of their first
+``SPAN`` shingles is the same, or that of their last. A copied run of ``SPAN``
+shingles has the same smallest one wherever it stands, so exact notices are always
+found. What stands between changed words is found from the longer runs beside it: the
+shingles of colliding windows are compared exactly. Everything is Spark expressions
+and joins.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.word_rows import word_rows
@@ -20,9 +19,8 @@ from strata.session import table
 
 WORDS = 3
 SHINGLES = 10
-STEP = 4
-PART = 6
-BANDS = 10
+#: Shingles of which the smallest is looked up; fewer if a template has fewer.
+SPAN = 3
 
 #: Notices by which common licenses are declared, with their SPDX identifiers.
 NOTICES = [
@@ -45,20 +43,18 @@ NOTICES = [
 ]
 
 
-def _shingles(rows: DataFrame, count: int) -> DataFrame:
-    """Add s0, s1, ...: hashes of the three-word runs of a window, null where it has no more."""
-    return rows.select("*", *[
-        F.when(F.col(f"w{i + WORDS - 1}").isNotNull(),
-               F.xxhash64(*[F.col(f"w{i + k}") for k in range(WORDS)])).alias(f"s{i}")
-        for i in range(count)]).where("s0 is not null")
+def _shingle(i: int) -> Column:
+    """Hash of the three-word run at word ``i`` of a window, null where it has no more."""
+    return F.when(F.col(f"w{i + WORDS - 1}").isNotNull(),
+                  F.xxhash64(*[F.col(f"w{i + k}") for k in range(WORDS)]))
 
 
-def _banded(rows: DataFrame, count: int) -> DataFrame:
-    """One row per band of each window: ``key`` names the band and its smallest shingle."""
-    ranked = [F.when(F.col(f"s{i}").isNotNull(), F.xxhash64(f"s{i}", "band"))
-              for i in range(count)]
-    return (rows.withColumn("band", F.explode(F.array(*[F.lit(b) for b in range(BANDS)])))
-            .withColumn("key", F.xxhash64("band", F.least(*ranked))))
+def _keyed(rows: DataFrame, span: int) -> DataFrame:
+    """Two rows per window: ``key`` names an end of it and the smallest shingle there."""
+    ends = [F.least(F.lit(None), *[_shingle(i) for i in places])
+            for places in (range(span), range(SHINGLES - span, SHINGLES))]
+    keys = [F.when(end.isNotNull(), F.xxhash64(F.lit(i), end)) for i, end in enumerate(ends)]
+    return rows.withColumn("key", F.explode(F.array_compact(F.array(*keys))))
 
 
 def license_matches(docs: DataFrame, templates: DataFrame, share: float = 0.9) -> DataFrame:
@@ -73,21 +69,21 @@ def license_matches(docs: DataFrame, templates: DataFrame, share: float = 0.9) -
     """
     if templates.limit(10_001).count() > 10_000:
         raise ValueError("at most 10,000 license templates can be scanned at a time")
-    parts = word_rows(templates.select("template_id", "text"), "template_id", PART + WORDS - 1)
-    sizes = _shingles(parts, 1).groupBy("template_id").agg(
-        F.count_distinct("s0").alias("size"))
-    parts = (_banded(_shingles(parts.where(F.col("place") % PART == 0), PART), PART)
-             .select("key", "template_id",
-                     F.array_compact(F.array(*[f"s{i}" for i in range(PART)])).alias("wanted")))
-    windows = word_rows(docs.select("doc_id", "text"), "doc_id", SHINGLES + WORDS - 1)
-    windows = _banded(_shingles(windows.where(F.col("place") % STEP == 0), SHINGLES), SHINGLES)
-    held = F.array(*[f"s{i}" for i in range(SHINGLES)])
+    width = SHINGLES + WORDS - 1
+    held = F.array_compact(F.array(*[_shingle(i) for i in range(SHINGLES)]))
+    parts = word_rows(templates.select("template_id", "text"), "template_id", width)
+    sizes = (parts.withColumn("shingle", _shingle(0)).groupBy("template_id")
+             .agg(F.count_distinct("shingle").alias("size"), F.count("shingle").alias("length"))
+             .where("size > 0"))
+    span = min(SPAN, sizes.agg(F.min("length")).first()[0] or SPAN)
+    parts = _keyed(parts, span).select("key", "template_id", held.alias("wanted"))
+    windows = _keyed(word_rows(docs.select("doc_id", "text"), "doc_id", width), span)
     found = (windows.join(F.broadcast(parts), "key")
              .select("doc_id", "template_id", "place",
                      F.explode(F.array_intersect(held, F.col("wanted"))).alias("shingle"))
              .groupBy("doc_id", "template_id")
              .agg(F.min("place").alias("place"), F.count_distinct("shingle").alias("found")))
-    return (found.join(F.broadcast(sizes), "template_id")
+    return (found.join(F.broadcast(sizes.drop("length")), "template_id")
             .withColumn("containment", F.col("found") / F.col("size"))
             .where(F.col("containment") >= share)
             .join(F.broadcast(templates.select("template_id", "license")), "template_id")

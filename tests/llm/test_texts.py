@@ -153,6 +153,19 @@ def test_license_notices(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(3, "Apache-2.0"), (4, "MIT")]
 
 
+def test_exact_notices_are_found_wherever_they_stand(spark):
+    notices = [text for _, text in licenses.NOTICES] + ["one two three"]
+    templates = spark.createDataFrame([(i, "x", text) for i, text in enumerate(notices)],
+                                      "template_id int, license string, text string")
+    filler = words(12, 4_000)
+    for chosen, used in ((notices, templates), (notices[:-1], templates.where("template_id < 12"))):
+        texts = [" ".join([*filler[i:i + 12 + i % 4], chosen[i % len(chosen)], *filler[i + 20:i + 35]])
+                 for i in range(3_000)]
+        found = licenses.license_matches(frame(spark, texts), used).collect()
+        pairs = {(r.doc_id, r.template_id) for r in found if r.containment == 1}
+        assert {(i, i % len(chosen)) for i in range(3_000)} <= pairs
+
+
 @pytest.fixture(scope="module")
 def scanner():
     return secret_scan.train_scanner(800)
