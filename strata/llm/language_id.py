@@ -172,13 +172,17 @@ def train(texts: list[str], labels: list[str], dimensions: int = 12, epochs: int
 def labelled_sample(docs: DataFrame, per_language: int) -> tuple[list[str], list[str]]:
     """Texts and languages of up to ``per_language`` rows of each language, chosen by hash.
 
-    Only ids and labels are ranked; the texts of the chosen rows are fetched after.
+    Only ids and labels are ranked; the texts of the chosen rows are fetched after. As a
+    doc_id may be repeated in many rows, those are limited once more.
     """
     rows = docs.where("text IS NOT NULL AND lang IS NOT NULL AND doc_id IS NOT NULL")
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     chosen = (rows.select("doc_id", "lang").withColumn("n", F.row_number().over(order))
               .where(F.col("n") <= per_language).select("doc_id").distinct())
-    found = rows.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "lang").collect()
+    found = (rows.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "lang")
+             .withColumn("n", F.row_number().over(order.orderBy(
+                 F.xxhash64("doc_id"), "doc_id", "text")))
+             .where(F.col("n") <= per_language).collect())
     found.sort(key=lambda r: (r.doc_id, r.lang, r.text))
     return [r.text for r in found], [r.lang for r in found]
 

@@ -205,6 +205,13 @@ def test_languages_of_held_out_documents(spark):
     assert [r.lang_pred == "und" for r in odd] == [True, True, True, False]
 
 
+def test_language_sample_is_bounded_when_ids_repeat(spark):
+    docs = spark.createDataFrame([(1, f"text {i}", "en") for i in range(50)] + [(2, "texte", "fr")],
+                                 "doc_id long, text string, lang string")
+    texts, labels = language_id.labelled_sample(docs, 5)
+    assert labels == ["en"] * 5 + ["fr"] and len(set(texts)) == 6
+
+
 def test_row_numbers_outlast_other_file_splits(spark, scratch_dir):
     path = os.path.join(scratch_dir, "docs")
     frame(spark, words(11, 60)).repartition(12).write.parquet(path)
