@@ -145,6 +145,16 @@ def test_benchmark_passages(spark):
     assert {r.doc_id: r.matched for r in found}[3] == 30
 
 
+def test_short_benchmark_items_match_exact_copies(spark):
+    texts = ["so: What is the capital of France? Paris", "what is the capital", "capital of what is",
+             "日本語の質問 x", "of France"]
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, "日本語の質問"),
+                                   (3, "of france"), (4, "")], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(frame(spark, texts), items).collect()
+    assert sorted((r.doc_id, r.item_id, r.matched, r.item_words) for r in found) == [
+        (0, 1, 6, 6), (0, 3, 2, 2), (3, 2, 1, 1), (4, 3, 2, 2)]
+
+
 def test_license_notices(spark):
     texts = [None, "", " ".join(words(7, 60)), "LICENSED under the Apache License - version 2.0!",
              " ".join(words(8, 33)) + "\nReleased under the MIT License.\n" + " ".join(words(9, 9)),
