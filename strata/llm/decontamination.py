@@ -3,7 +3,9 @@
 A seed is a hash of some words of an eight-word window; a mask says which words
 it ignores. A document and a benchmark item that share a seed are compared word
 by word in that window, so single replaced words neither hide a passage nor
-count as equal. Items shorter than a window are found by a hash of all their words.
+count as equal. Only windows in line with each other add up: equal words that stand
+elsewhere in the document, or in another order, are no passage. Items shorter than a
+window are found by a hash of all their words.
 Everything is Spark expressions and joins.
 """
 
@@ -45,9 +47,10 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, words: int = 13,
                        share: float = 0.8) -> DataFrame:
     """Documents (doc_id, text) that hold a passage of an item (item_id, text).
 
-    Returns doc_id, item_id, ``matched`` (words of the item found in windows that
-    share a seed) and ``item_words``, for pairs with at least ``words`` matched, or
-    ``share`` of a shorter item. Items of fewer than eight words match where all of
+    Returns doc_id, item_id, ``matched`` and ``item_words``, for pairs with at least
+    ``words`` matched, or ``share`` of a shorter item. ``matched`` counts the words that
+    are equal in windows that share a seed, where the item is laid over one place of the
+    document; the best place counts. Items of fewer than eight words match where all of
     their words stand in a row; null and empty texts match nothing. Rows with the same
     doc_id or item_id count as one document or item. All windows of the items are
     compared with all documents, in blocks of bounded size.
@@ -67,11 +70,14 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, words: int = 13,
     hits = [
         rows.join(F.broadcast(seeds.where(F.pmod(F.xxhash64("seed"), F.lit(blocks)) == block)),
                   "seed")
-        .select("doc_id", "item_id", equal.alias("places"))
+        .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"),
+                equal.alias("places"))
         for block in range(blocks)]
     found = (reduce(DataFrame.union, hits).distinct()
-             .select("doc_id", "item_id", F.explode("places").alias("place"))
-             .groupBy("doc_id", "item_id").agg(F.count_distinct("place").alias("matched")))
+             .select("doc_id", "item_id", "shift", F.explode("places").alias("place"))
+             .groupBy("doc_id", "item_id", "shift")
+             .agg(F.count_distinct("place").alias("matched"))
+             .groupBy("doc_id", "item_id").agg(F.max("matched").alias("matched")))
     enough = F.least(F.lit(words), F.ceil(F.col("item_words") * share))
     return (found.join(sizes, found.item_id.eqNullSafe(sizes.item_id)).drop(sizes.item_id)
             .where(F.col("matched") >= enough))

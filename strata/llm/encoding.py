@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 import os
 import re
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -13,7 +12,7 @@ import numpy as np
 from strata.llm.runs import (KnownRuns, as_bytes, chunks, hash_runs, joined, ragged_take,
                              sums_between)
 
-RUNS_KEPT = 1_000_000
+RUNS_KEPT = 500_000
 
 #: White space beyond ASCII, as Unicode defines it.
 _WIDE_SPACE = re.compile(r"[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
@@ -47,7 +46,8 @@ class TextEncoder:
     distinct piece is encoded by the library, and the ids are put together.
     Texts with white space beyond ASCII, and tokenizers of another kind, are
     encoded whole. Pieces are told apart by 64-bit hashes, and remembered from
-    call to call up to ``RUNS_KEPT``.
+    call to call up to ``RUNS_KEPT`` (about 100 MB). Make one for each task, so that
+    idle workers hold none.
     """
 
     def __init__(self, path: str):
@@ -138,9 +138,3 @@ class TextEncoder:
         inside = bounds[:-1][bounds[:-1] < len(data)]
         cut[inside] = True
         return np.flatnonzero(cut)
-
-
-@lru_cache(maxsize=2)
-def text_encoder(path: str) -> TextEncoder:
-    """The encoder of a file; a worker keeps it, and the pieces it knows, from task to task."""
-    return TextEncoder(path)

@@ -25,7 +25,12 @@ BUCKETS = 1 << 16
 SIZES = (2, 3, 4)
 SEGMENT = 160
 RUNS_KEPT = 500_000
+#: Texts scored at once: about 200 bytes of memory are needed per character.
+CHUNK_CHARACTERS = 500_000
 
+_FOUND = T.StructType([T.StructField("lang_pred", T.StringType()),
+                       T.StructField("score", T.DoubleType()),
+                       T.StructField("rejected", T.BooleanType())])
 _FACTORS = mix(np.arange(11, 11 + max(SIZES), dtype=np.uint64)) | np.uint64(1)
 
 
@@ -77,9 +82,8 @@ class LanguageModel:
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
         """Calibrated probability of each language for each text, from all of its n-grams."""
-        raw = np.array([len(t or "") + 2 for t in texts])
         out = [np.empty((0, len(self.languages)))]
-        for start, end in chunks([b" " * n for n in raw]):
+        for start, end in chunks([t or "" for t in texts], CHUNK_CHARACTERS):
             out.append(self._chunk(texts[start:end]))
         return np.concatenate(out)
 
@@ -107,10 +111,9 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return raised / raised.sum(1, keepdims=True)
 
 
-def _segments(text: str, most: int = 12) -> list[str]:
-    """Up to ``most`` parts of ``SEGMENT`` characters from all over a text: short texts count too."""
-    starts = range(0, max(len(text), 1), SEGMENT)
-    return [text[i:i + SEGMENT] for i in starts[:: -(-len(starts) // most)]]
+def _segments(text: str) -> list[str]:
+    """A text in parts of ``SEGMENT`` characters, so that the model learns from short texts too."""
+    return [text[i:i + SEGMENT] for i in range(0, max(len(text), 1), SEGMENT)]
 
 
 def train(texts: list[str], labels: list[str], dimensions: int = 12, epochs: int = 4,
@@ -166,6 +169,8 @@ def train(texts: list[str], labels: list[str], dimensions: int = 12, epochs: int
     right = scores.argmax(1) == truth
     model.threshold = float(min(0.5, np.quantile(scores.max(1)[right], rejected))
                             if right.any() else 0.5)
+    model._sums = None  # what calibration remembered is not sent to the tasks
+    model._known = KnownRuns()
     return model
 
 
@@ -192,33 +197,37 @@ def fit_language_model(docs: DataFrame, per_language: int = 400) -> LanguageMode
     return train(*labelled_sample(docs, per_language))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
-    """Add lang_pred, score and rejected to every row, from its whole text.
+def language(text: Column, model: LanguageModel) -> Column:
+    """lang_pred, score and rejected of a text column, from whole texts, as a struct.
 
     Null texts and texts without a letter are ``und`` with score 0, and rejected;
-    so is everything if the model knows no language. Columns of these names that
-    ``docs`` already has are replaced.
+    so is everything if the model knows no language.
     """
-    kind = T.StructType([T.StructField("lang_pred", T.StringType()),
-                         T.StructField("score", T.DoubleType())])
 
-    @F.pandas_udf(kind)
+    @F.pandas_udf(_FOUND)
     def predict(texts: pd.Series) -> pd.DataFrame:
         values = texts.tolist()
-        if not model.languages:
-            return pd.DataFrame({"lang_pred": [UNKNOWN] * len(values), "score": 0.0})
-        scores = model.scores(values)
-        lettered = np.array([t is not None and any(map(str.isalpha, t)) for t in values], bool)
-        names = np.array(model.languages, object)[scores.argmax(1)]
-        return pd.DataFrame({"lang_pred": np.where(lettered, names, UNKNOWN),
-                             "score": np.where(lettered, scores.max(1), 0.0)})
+        lettered = np.array([bool(model.languages) and t is not None and any(map(str.isalpha, t))
+                             for t in values], bool)
+        names, scores = np.full(len(values), UNKNOWN, object), np.zeros(len(values))
+        if lettered.any():
+            found = model.scores(values)
+            names[lettered] = np.array(model.languages, object)[found.argmax(1)][lettered]
+            scores[lettered] = found.max(1)[lettered]
+        return pd.DataFrame({"lang_pred": names, "score": scores,
+                             "rejected": ~lettered | (scores < model.threshold)})
+
+    return predict(text)
+
 
+def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
+    """Add lang_pred, score and rejected (see :func:`language`) to every row.
+
+    Columns of these names that ``docs`` already has are replaced.
+    """
     use_small_batches(docs.sparkSession)
-    kept = [c for c in docs.columns if c not in ("lang_pred", "score", "rejected")]
-    return (docs.withColumn("_found", predict(F.col(text)))
-            .select(*kept, "_found.lang_pred", "_found.score")
-            .withColumn("rejected", (F.col("lang_pred") == UNKNOWN)
-                        | (F.col("score") < model.threshold)))
+    kept = [c for c in docs.columns if c not in _FOUND.names]
+    return docs.select(*kept, language(F.col(text), model).alias("_found")).select(*kept, "_found.*")
 
 
 def held_out() -> Column:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.llm.batches import use_small_batches
-from strata.llm.encoding import text_encoder, tokenizer_path
+from strata.llm.encoding import TextEncoder, tokenizer_path
 from strata.session import table, work_dir
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
@@ -38,7 +38,7 @@ def cut_documents(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: i
     """
 
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = text_encoder(tokenizer_file)
+        encoder = TextEncoder(tokenizer_file)
         for batch in batches:
             for at in range(0, len(batch), 500):
                 rows = batch.iloc[at:at + 500]

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.llm.batches import use_small_batches
-from strata.llm.encoding import text_encoder, tokenizer_path
+from strata.llm.encoding import TextEncoder, tokenizer_path
 from strata.llm.wavelet import WaveletMatrix
 from strata.session import table, work_dir
 
@@ -34,7 +34,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     """
 
     def files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = text_encoder(tokenizer_file)
+        encoder = TextEncoder(tokenizer_file)
         part, number = TaskContext.get().partitionId(), 0
         doc_ids: list = []
         held: list[np.ndarray] = []

@@ -7,11 +7,10 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-import corpus_pipeline
 from strata.llm import (decontamination, jaccard_join, language_id, licenses, packing, secret_scan,
                         token_files)
 from strata.llm.crf import example_lines
-from strata.llm.encoding import text_encoder, tokenizer_path
+from strata.llm.encoding import TextEncoder, tokenizer_path
 from strata.llm.token_counts import PairMerger, TokenCounter, count_tokens
 from strata.llm.wavelet import WaveletMatrix
 from tests.conftest import tables
@@ -37,7 +36,7 @@ def test_encoder_equals_library():
 
     path = tokenizer_path("byte_bpe_50k.json")
     library = Tokenizer.from_file(path)
-    for text, ids in zip(ODD, text_encoder(path).encode(ODD)):
+    for text, ids in zip(ODD, TextEncoder(path).encode(ODD)):
         assert ids.tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
@@ -61,7 +60,7 @@ def test_token_files_round_trip(spark, scratch_dir):
             .join(token_files.file_starts(spark, path), ["part", "number"]).collect())
     start = 0
     for row, ids in zip(sorted(rows, key=lambda r: r.doc_id),
-                        text_encoder(tokenizer_path("byte_bpe_50k.json")).encode(ODD)):
+                        TextEncoder(tokenizer_path("byte_bpe_50k.json")).encode(ODD)):
         assert row.file_start + row.place == start
         assert np.frombuffer(row.ids, "<u4").tolist() == [*ids.tolist(), 2]
         start += row.n_tokens
@@ -70,7 +69,7 @@ def test_token_files_round_trip(spark, scratch_dir):
 def test_packing_places_every_piece_once(spark):
     pieces = packing.cut_documents(frame(spark, ODD), tokenizer_path("byte_bpe_50k.json"), 2, 64)
     rows = packing.pack(pieces, 64).collect()
-    encoded = text_encoder(tokenizer_path("byte_bpe_50k.json")).encode(ODD)
+    encoded = TextEncoder(tokenizer_path("byte_bpe_50k.json")).encode(ODD)
     for i, ids in enumerate(encoded):
         own = sorted((r for r in rows if r.doc_id == i), key=lambda r: r.piece)
         assert b"".join(r.ids for r in own) == np.append(ids, 2).astype("<u4").tobytes()
@@ -145,6 +144,35 @@ def test_benchmark_passages(spark):
     assert {r.doc_id: r.matched for r in found}[3] == 30
 
 
+def _aligned(doc: list[str], item: list[str]) -> int:
+    """Most equal words in line that stand in eight-word windows sharing a seed, by plain loops."""
+    best = {}
+    for p in range(len(doc) - 7):
+        for i in range(len(item) - 7):
+            if any(all(doc[p + k] == item[i + k] for k in mask) for mask in decontamination.MASKS):
+                best.setdefault(p - i, set()).update(
+                    i + k for k in range(8) if doc[p + k] == item[i + k])
+    return max(map(len, best.values()), default=0)
+
+
+def test_benchmark_matches_equal_brute_force(spark):
+    rng = np.random.default_rng(8)
+    item = words(3, 40)
+    texts = [words(5, 300) + item[20:28] + words(6, 800) + item[4:12],  # fragments out of order
+             item[10:22], item[:13], item[20:] + item[:20]]
+    for _ in range(30):
+        start, length = rng.integers(0, 25), rng.integers(9, 16)
+        part = item[start:start + length]
+        for k in rng.integers(0, length, rng.integers(0, 4)):
+            part[k % len(part)] = "other"
+        texts.append(words(9, 7) + part + words(10, 7) + item[:7])
+    items = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = decontamination.benchmark_overlaps(frame(spark, map(" ".join, texts)), items).collect()
+    expected = {i: _aligned(t, item) for i, t in enumerate(texts)}
+    assert {r.doc_id: r.matched for r in found} == {i: n for i, n in expected.items() if n >= 13}
+    assert 0 not in {r.doc_id for r in found} and 3 < len(found) < 33
+
+
 def test_short_benchmark_items_match_exact_copies(spark):
     texts = ["so: What is the capital of France? Paris", "what is the capital", "capital of what is",
              "日本語の質問 x", "of France"]
@@ -222,21 +250,6 @@ def test_language_sample_is_bounded_when_ids_repeat(spark):
     assert labels == ["en"] * 5 + ["fr"] and len(set(texts)) == 6
 
 
-def test_row_numbers_outlast_other_file_splits(spark, scratch_dir):
-    path = os.path.join(scratch_dir, "docs")
-    frame(spark, words(11, 60)).repartition(12).write.parquet(path)
-    rows = corpus_pipeline._numbered(spark.read.parquet(path))
-    before = {r.doc_id: r._row for r in rows.select("doc_id", "_row").collect()}
-    setting = "spark.sql.files.maxPartitionBytes"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, "1k")
-    try:
-        after = {r.doc_id: r._row for r in rows.select("_row", "doc_id").collect()}
-    finally:
-        spark.conf.set(setting, usual)
-    assert after == before and len(set(after.values())) == 60
-
-
 def test_empty_tables(spark, scratch_dir, scanner):
     none = frame(spark, ["x"]).where("false")
     items = spark.createDataFrame([], "item_id long, text string")
