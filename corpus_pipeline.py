@@ -3,7 +3,8 @@
 ``run(spark, tables_dir)`` reads ``documents`` and ``benchmark`` and returns packed
 token sequences. Documents without a recognizable language go, one document of each
 group of near copies stays, documents with benchmark passages go, secrets are
-replaced, and what remains is tokenized and packed.
+replaced, and what remains is tokenized and packed. Columns other than doc_id, text and
+lang may be missing, null or more than usual; all stages but the last keep them.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from strata.llm.batches import use_small_batches
 from strata.llm.decontamination import benchmark_overlaps
 from strata.llm.encoding import tokenizer_path
 from strata.llm.jaccard_join import similar_documents
-from strata.llm.language_id import fit_language_model, identify_languages
+from strata.llm.language_id import fit_language_model, language
 from strata.llm.packing import cut_documents, pack
 from strata.llm.secret_scan import redacted, train_scanner
 from strata.session import table, work_dir
@@ -24,46 +25,55 @@ SEQUENCE_TOKENS = 1024
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Documents with a number per row, since a doc_id may be null or repeated.
+    """``doc``, all columns of a document, and ``row``, its number, as a doc_id may be repeated.
 
     They are written with their numbers and reread: numbers given anew by each scan
     would depend on how its files are split, which changes with the cores at hand.
     """
     path = work_dir(docs.sparkSession, "numbered")
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    (docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
+     .write.parquet(path))
     return docs.sparkSession.read.parquet(path)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep documents whose language is recognized; learned from the labels in ``docs``."""
-    found = identify_languages(docs.withColumn("_text", F.col("text")),
-                               fit_language_model(docs), text="_text")
-    return found.where("NOT rejected").select(*docs.columns)
+    """Keep documents whose language is recognized; learned from the labels in ``docs``.
+
+    Null texts and texts without a letter go. If no document has a label, there is
+    nothing to recognize and all documents stay.
+    """
+    model = fit_language_model(docs)
+    if not model.languages:
+        return docs
+    use_small_batches(spark)
+    return docs.where(~language(F.col("text"), model)["rejected"])
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
     rows = _numbered(docs)
-    groups = similar_documents(rows.select(F.col("_row").alias("doc_id"), "text"))
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_row"))
-    return rows.join(copies, "_row", "left_anti").select(*docs.columns)
+    groups = similar_documents(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row"))
+    return rows.join(copies, "row", "left_anti").select("doc.*")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that hold no passage of ``benchmark``."""
     rows = _numbered(docs)
-    found = benchmark_overlaps(rows.select(F.col("_row").alias("doc_id"), "text"),
+    found = benchmark_overlaps(rows.select(F.col("row").alias("doc_id"), "doc.text"),
                                table(spark, tables_dir, "benchmark"))
-    leaks = found.select(F.col("doc_id").alias("_row")).distinct()
-    return rows.join(leaks, "_row", "left_anti").select(*docs.columns)
+    leaks = found.select(F.col("doc_id").alias("row")).distinct()
+    return rows.join(leaks, "row", "left_anti").select("doc.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep all documents, with every secret in their texts replaced."""
+    """Keep all documents, with every secret in their texts replaced and n_chars, if any, renewed."""
     use_small_batches(spark)
     changed = docs.withColumn("text", redacted(F.col("text"), train_scanner()))
-    return changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)
-                              ).select(*docs.columns)
+    if "n_chars" in docs.columns:
+        changed = changed.withColumn(
+            "n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return changed
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
