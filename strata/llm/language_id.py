@@ -68,6 +68,17 @@ def _subwords(data: np.ndarray, starts: np.ndarray, ends: np.ndarray
     return buckets[order], np.bincount(words, minlength=len(starts))
 
 
+def _features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of all texts, and where those of each text start; made in chunks to save memory."""
+    found, sizes = [], [np.zeros(1, np.int64)]
+    for start, end in chunks(texts, CHUNK_CHARACTERS):
+        data, starts, bounds = _words(texts[start:end])
+        buckets, counts = _subwords(data, starts, np.append(starts[1:], len(data)))
+        found.append(buckets.astype(np.uint16))
+        sizes.append(sums_between(counts, np.searchsorted(starts, bounds)))
+    return np.concatenate(found), np.cumsum(np.concatenate(sizes))
+
+
 @dataclass
 class LanguageModel:
     """Logits per n-gram bucket (embedding times softmax weights), temperature and threshold."""
@@ -131,9 +142,7 @@ def train(texts: list[str], labels: list[str], dimensions: int = 12, epochs: int
     rng = np.random.default_rng(seed)
     kept = [i for i in range(len(texts)) if i % 5] or list(range(len(texts)))
     parts = [(s, languages.index(labels[i])) for i in kept for s in _segments(texts[i])]
-    data, starts, bounds = _words([s for s, _ in parts])
-    buckets, counts = _subwords(data, starts, np.append(starts[1:], len(data)))
-    edges = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(starts, bounds)]
+    buckets, edges = _features([s for s, _ in parts])
     target = np.array([y for _, y in parts])
     embedding = rng.normal(0, 0.1, (BUCKETS, dimensions))
     weights = rng.normal(0, 0.1, (dimensions, len(languages)))
