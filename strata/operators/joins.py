@@ -114,15 +114,24 @@ def _match_names(batches, stage: str):
 
 def find_references(names: DataFrame, corpus: DataFrame, names_per_scan: int = 20_000,
                     stage: str | None = None) -> DataFrame:
-    """For each ``(repo, name)``, the greatest ``path`` of ``corpus`` in that repo
+    """For each ``(repo, name)``, the greatest ``path`` that mentions it, as ``ref_path``.
+
+    See :func:`name_mentions`. Names without a referring file get no row.
+    """
+    return (name_mentions(names, corpus, names_per_scan, stage)
+            .groupBy("repo", "name").agg(F.max("path").alias("ref_path")))
+
+
+def name_mentions(names: DataFrame, corpus: DataFrame, names_per_scan: int = 20_000,
+                  stage: str | None = None) -> DataFrame:
+    """``repo, path, name`` for each ``(repo, name)`` and each file of ``corpus`` in that repo
     whose ``text`` contains ``name`` as an exact, case-sensitive substring.
 
     No pair of (name, file) is formed and no name list travels with the rows:
     the distinct names are staged once (partitioned by repo and by a hash group
     of about ``names_per_scan`` names), each file row carries only its repo's
     group numbers, and each task loads a group's names from the staged table
-    once and scans its files with an Aho-Corasick automaton (linear in the
-    text). Names without a referring file get no row.
+    once and scans its files with an Aho-Corasick automaton (linear in the text).
     """
     from strata.session import work_dir
 
@@ -147,8 +156,7 @@ def find_references(names: DataFrame, corpus: DataFrame, names_per_scan: int = 2
         T.StructField("path", T.StringType()),
         T.StructField("name", T.StringType()),
     ])
-    hits = pairs.mapInPandas(lambda it: _match_names(it, stage), schema)
-    return hits.groupBy("repo", "name").agg(F.max("path").alias("ref_path"))
+    return pairs.mapInPandas(lambda it: _match_names(it, stage), schema)
 
 
 def equal_or_both_null(a: Column, b: Column) -> Column:

@@ -52,6 +52,7 @@ HOUR_S = 3_600
 MAX_ROWS = 100_000
 WIDTH = len(REPLY_FIELDS) + 2
 REPLY_LIST = "stateentry"
+HISTORY_PATH = "/nagios/api/v1/objects/statehistory"
 
 
 def state_instant(text: Column | str = "state_time") -> Column:
@@ -122,6 +123,23 @@ def every_server_slices(servers: DataFrame, mark: DataFrame, now: dt.datetime =
     return plan_slices(every_server_marks(servers, mark), now, step_seconds)
 
 
+def history_requests(slices: DataFrame, domain: str = "web.example.com") -> DataFrame:
+    """The request for each slice: address, bounds in epoch seconds, and reply format.
+
+    The server's key is not part of it; :func:`strata.sources.http.query_transport` adds it
+    when the request is sent.
+    """
+    address = F.concat(F.lit("https://"), F.col(SERVER), F.lit(f".{domain}{HISTORY_PATH}"))
+    return slices.select(SERVER, address.alias("address"),
+                         F.unix_seconds("slice_start").alias("starttime"),
+                         F.unix_seconds("slice_end").alias("endtime"), F.lit("json").alias("format"))
+
+
+def history_address(server: str, domain: str = "web.example.com") -> str:
+    """Where a server's state-history service answers."""
+    return f"https://{server}.{domain}{HISTORY_PATH}"
+
+
 # Fetchers: each returns (entry rows, one row per request) -------------------------
 
 
@@ -219,15 +237,17 @@ def capture(spark: SparkSession, archive_path: str, fetch: Callable, marks: Data
 
     ``retry`` takes the slices that failed in an earlier run (``CaptureRun.failed``).
     Marks move past a failed slice once newer ones are stored, so without it the
-    archive would keep a hole.
+    archive would keep a hole. :mod:`strata.plans.capture_ledger` stores them between runs.
     """
     folder = folder or work_dir(spark, "capture")
     marks.write.mode("overwrite").parquet(f"{folder}/marks")
     slices, future = plan_slices(spark.read.parquet(f"{folder}/marks"), now, step_seconds)
     future.write.mode("overwrite").parquet(f"{folder}/future_marks")
+    slices = slices.select(*BATCH_KEYS)
     if retry is not None:
-        slices = slices.select(*BATCH_KEYS).union(retry.select(*BATCH_KEYS)).distinct()
-    rows, requests = fetch(slices, step_seconds)
+        slices = slices.union(retry.select(*BATCH_KEYS)).distinct()
+    slices.write.mode("overwrite").parquet(f"{folder}/slices")
+    rows, requests = fetch(spark.read.parquet(f"{folder}/slices"), step_seconds)
     began = time.monotonic()
     rows.write.mode("overwrite").parquet(f"{folder}/replies")
     requests.write.mode("overwrite").parquet(f"{folder}/requests")
@@ -251,6 +271,12 @@ def capture(spark: SparkSession, archive_path: str, fetch: Callable, marks: Data
      .withColumn("run_fetch_ms", F.lit(fetch_ms))
      .write.mode("overwrite").parquet(f"{folder}/fetch_times"))
 
+    rejected = F.lit(mode == "reject") & (F.col("verdict") != "ok")
+    (log.select(*BATCH_KEYS, "error").join(verdicts.select(*BATCH_KEYS, "verdict"),
+                                           list(BATCH_KEYS), "left")
+     .select(*BATCH_KEYS, F.coalesce("error", F.when(rejected, F.col("verdict"))).alias("error"))
+     .write.mode("overwrite").parquet(f"{folder}/outcomes"))
+
     tag_rows(kept).write.mode("overwrite").parquet(f"{folder}/run")
     run = spark.read.parquet(f"{folder}/run")
     if commit == "append":

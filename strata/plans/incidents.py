@@ -32,6 +32,7 @@ from strata.models.logistic import (
 from strata.operators.aggregates import column_moments
 from strata.operators.filters import since_anchor, trailing_days
 from strata.operators.quality import same_rows
+from strata.operators.sequences import BEFORE, UP_TO, nearest_marks
 from strata.operators.windows import (
     range_counts, range_counts_then_max, sequential_split, standard_scale,
 )
@@ -102,6 +103,33 @@ def burst_features(incidents: DataFrame, full_precision: bool = False) -> DataFr
     )
 
 
+def mass_closures(features: DataFrame, gap: int = SIMILAR_HALF_S) -> DataFrame:
+    """Bursts of labelled incidents with the same note, at most ``gap`` seconds between neighbours.
+
+    Returns note, first_opened, last_opened, incidents (rows) and numbers (distinct ones).
+    Every labelled row is in exactly one closure. Notes are compared exactly, null as
+    'no notes'.
+    """
+    rows = features.where("label").select(
+        F.coalesce("close_notes", F.lit(NO_NOTES)).alias("note"), "number", "time_opened",
+        F.unix_seconds("time_opened").alias("second"))
+    times = nearest_marks(rows.select("note", "second").distinct(), "note", "second",
+                          {"previous": (F.lit(True), BEFORE)})
+    begins = F.col("previous").isNull() | (F.col("second") - F.col("previous") > gap)
+    closures = nearest_marks(times, "note", "second", {"began": (begins, UP_TO)})
+    same = rows.groupBy("note", "second", "number").agg(
+        F.min("time_opened").alias("first"), F.max("time_opened").alias("last"),
+        F.count("*").alias("rows"))
+    return (same.join(closures.select("note", "second", "began"), ["note", "second"])
+            .groupBy("note", "began", "number")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                 F.sum("rows").alias("rows"))
+            .groupBy("note", "began")
+            .agg(F.min("first").alias("first_opened"), F.max("last").alias("last_opened"),
+                 F.sum("rows").alias("incidents"), F.count("number").alias("numbers"))
+            .drop("began"))
+
+
 def training_window(features: DataFrame, anchor: dt.datetime = ANCHOR,
                     days: int = LOOKBACK_DAYS) -> DataFrame:
     return since_anchor(features, "time_opened", anchor, days)
@@ -173,6 +201,11 @@ def incident_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replace_view(burst_features(table(spark, tables_dir, "incidents")), "incident_features")
 
 
+def incident_mass_closures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mass closures among ``incidents``."""
+    return mass_closures(burst_features(table(spark, tables_dir, "incidents")))
+
+
 def incident_feature_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
     window = training_window(burst_features(table(spark, tables_dir, "incidents")))
     return column_moments(window.select(log_count("avg_count").alias("x")), "x") \
@@ -372,6 +405,17 @@ SELECT *, CAST(network_incident AS DOUBLE) AS net_d, CAST(nagios_incident AS DOU
 """
 
 
+MASS_CLOSURES_SQL = f"""
+WITH r AS (SELECT *, coalesce(close_notes, 'no notes') AS note,
+                  CAST(floor(epoch(time_opened)) AS BIGINT) AS s FROM ({FEATURES_SQL}) f WHERE label),
+b AS (SELECT *, coalesce(s - lag(s) OVER (PARTITION BY note ORDER BY s) > 450, true) AS begins FROM r),
+c AS (SELECT *, sum(CAST(begins AS INT)) OVER (PARTITION BY note ORDER BY s, NOT begins
+                                               ROWS UNBOUNDED PRECEDING) AS closure FROM b)
+SELECT note, min(time_opened) AS first_opened, max(time_opened) AS last_opened,
+       count(*) AS incidents, count(DISTINCT number) AS numbers
+FROM c GROUP BY note, closure
+"""
+
 MODEL_FEATURES_SQL = f"""
 SELECT number, time_opened, label, net_d AS network_incident, nag_d AS nagios_incident,
        aut_d AS autosys_incident, scaled_log_avg_count,

@@ -2,20 +2,21 @@
 
 All queries run with ``trigger(availableNow=True)``: they process what is
 available and stop, and their checkpoint lets a later run resume where the
-previous one stopped. The file sink commits each batch through its own log,
-so a restart adds no row twice and loses none.
+previous one stopped. Batches are added under their own names (see
+:mod:`strata.sinks.batches`), so a restart adds no row twice and loses none.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.plans.capture import LOG_COLUMNS, MONTH, SERVER, month_tag, state_instant
-from strata.sinks.maintenance import in_partitions
+from strata.plans.capture import LOG_COLUMNS, MONTH, SERVER, month_tag
+from strata.sinks.batches import publish_batch
+from strata.sinks.maintenance import in_partitions, partition_values
 
 
 def single_file_source(path: str) -> str:
@@ -41,13 +42,62 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def _append_each_batch(stream: DataFrame, dst: str, checkpoint: str,
+                       new_rows: Callable[[DataFrame], DataFrame]) -> None:
+    """Add ``new_rows(batch)`` of every batch to the month-partitioned ``dst``, exactly once.
+
+    A batch is named by its query and number, which the checkpoint keeps, so a batch that
+    is repeated after a failure is not added again.
+    """
+    def append(batch: DataFrame, batch_id: int) -> None:
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        publish_batch(new_rows(batch), dst, [MONTH], f"stream-{query}-{batch_id}")
+
+    _run(stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+         .trigger(availableNow=True).start())
+
+
 def ingest_stream(spark: SparkSession, source: str, dst: str, checkpoint: str,
                   schema: T.StructType, max_files_per_trigger: int | None = None) -> None:
-    """Tag each entry with its month and append it to a month-partitioned folder."""
+    """Tag each entry with its month and append it to a month-partitioned archive.
+
+    ``dst`` may hold earlier captures; they stay readable beside the new rows.
+    """
+    stream = read_stream(spark, source, schema, max_files_per_trigger)
+    _append_each_batch(stream.select(*LOG_COLUMNS, month_tag().alias(MONTH)), dst, checkpoint,
+                       lambda batch: batch)
+
+
+def _missing_in(archive: DataFrame | None, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row of ``batch`` for each of its ``keys`` that ``archive`` lacks."""
+    new = batch.dropDuplicates(list(keys))
+    return new if archive is None else new.join(archive.select(*keys), list(keys), "left_anti")
+
+
+def archive_stream(spark: SparkSession, source: str, dst: str, checkpoint: str,
+                   schema: T.StructType, keys: Sequence[str] = ("state_history_id",),
+                   same_month: bool = False, max_files_per_trigger: int | None = None) -> None:
+    """Add every entry that the archive at ``dst`` lacks, late ones to their own month.
+
+    Entries are compared by ``keys`` with the whole archive, of which only these columns
+    are read. If a key always comes with the same time, ``same_month`` compares just the
+    months that a batch touches. Neither a restart nor a second stream over the same
+    history adds an entry again.
+    """
+    def missing(batch: DataFrame) -> DataFrame:
+        if not partition_values(batch.sparkSession, dst, MONTH):
+            return _missing_in(None, batch, keys)
+        archive = batch.sparkSession.read.schema(stored_type).parquet(dst)
+        if same_month:
+            months = [r[0] for r in batch.select(MONTH).distinct().collect()]
+            archive = archive.where(in_partitions(MONTH, months))
+        return _missing_in(archive, batch, keys)
+
+    stored_type = T.StructType([*[schema[c] for c in LOG_COLUMNS],
+                                T.StructField(MONTH, T.StringType())])
     stream = read_stream(spark, source, schema, max_files_per_trigger)
-    tagged = stream.select(*LOG_COLUMNS, month_tag().alias(MONTH))
-    _run(tagged.writeStream.format("parquet").option("checkpointLocation", checkpoint)
-         .partitionBy(MONTH).outputMode("append").trigger(availableNow=True).start(dst))
+    _append_each_batch(stream.select(*LOG_COLUMNS, month_tag().alias(MONTH)), dst, checkpoint,
+                       missing)
 
 
 def dedup_to_folder(spark: SparkSession, source: str, dst: str, checkpoint: str,
@@ -55,30 +105,11 @@ def dedup_to_folder(spark: SparkSession, source: str, dst: str, checkpoint: str,
                     max_files_per_trigger: int | None = None) -> None:
     """Append each entry to ``dst`` the first time it arrives, however late that is.
 
-    Every batch is reduced to one row per ``keys`` and compared with what earlier
-    batches stored for the same months: an entry fetched again has the same time,
-    hence the same month. Entries without a readable time can't be placed and all
-    pass through. The result is partitioned by batch and month; a batch that is
-    repeated after a failure replaces its own part.
+    An entry fetched again has the same time text, hence the same month, so each batch is
+    compared with what is stored for the months it touches; entries without a time have a
+    month of their own.
     """
-    stored_type = T.StructType([*[schema[c] for c in LOG_COLUMNS],
-                                T.StructField("batch", T.LongType()),
-                                T.StructField(MONTH, T.StringType())])
-
-    def append(batch: DataFrame, batch_id: int) -> None:
-        tagged = batch.withColumn(MONTH, month_tag())
-        new = tagged.where(state_instant().isNotNull()).dropDuplicates(list(keys))
-        if batch_id:
-            months = [r[0] for r in new.select(MONTH).distinct().collect()]
-            stored = (batch.sparkSession.read.schema(stored_type).parquet(dst)
-                      .where(F.col("batch") < batch_id).where(in_partitions(MONTH, months)))
-            new = new.join(stored.select(*keys), list(keys), "left_anti")
-        new = new.unionByName(tagged.where(state_instant().isNull()))
-        new.write.mode("overwrite").partitionBy(MONTH).parquet(f"{dst}/batch={batch_id}")
-
-    stream = read_stream(spark, source, schema, max_files_per_trigger).select(*LOG_COLUMNS)
-    _run(stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+    archive_stream(spark, source, dst, checkpoint, schema, keys, True, max_files_per_trigger)
 
 
 def month_counts_stream(spark: SparkSession, source: str, dst: str, checkpoint: str,

@@ -174,7 +174,7 @@ def test_stream_dedup_within_delay(spark, scratch_dir):
         _log_rows(spark, items).coalesce(1).write.parquet(f"{landing}/batch={i}")
         dedup_to_folder(spark, f"{landing}/*", out, ck, schema, max_files_per_trigger=1)
     ids = sorted(r.state_history_id for r in spark.read.parquet(out).collect())
-    assert ids == ["1", "2", "3", "9", "9"]
+    assert ids == ["1", "2", "3", "9"]
 
 
 def test_new_server_polled_from_default_start(spark, scratch_dir):
