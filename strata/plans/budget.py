@@ -37,8 +37,7 @@ def weekly_means(days: DataFrame, budgets: DataFrame, kind: str = "BUD",
                  as_of: dt.date = AS_OF, version: int = 0) -> DataFrame:
     """``(dept_store_nbr, mean, yr_per)``: mean of weekly sums of one kind in the period.
 
-    ``bud_ind`` must equal ``kind`` exactly. The week calendar of one period is a
-    handful of rows, broadcast after a size check.
+    ``bud_ind`` must equal ``kind`` exactly.
     """
     rows = budgets.where((F.col("bud_ind") == F.lit(kind)) & (F.col("for_ver") == F.lit(version)))
     joined = join_calendar(rows.select("dept_store_nbr", "fin_eow_dt", "bud_sls_amt"),
@@ -47,6 +46,38 @@ def weekly_means(days: DataFrame, budgets: DataFrame, kind: str = "BUD",
                         period="yr_per", places=8)
 
 
+def rollup(days: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Budget, latest forecast and their gap per period, for departments up to the company.
+
+    Level ``dept``, ``store``, ``corp`` and ``all`` rows of one period add up. The budget is
+    version 0; of the forecasts of a department and week, the greatest version counts. It is
+    found in the same aggregation that adds up the rows, so the table is read once.
+    """
+    budget = (F.col("bud_ind") == "BUD") & (F.col("for_ver") == 0)
+    forecast = F.col("bud_ind") == "FOR"
+    weekly = (budgets.where(budget | forecast)
+              .groupBy("dept_store_nbr", "fin_eow_dt", "bud_ind", "for_ver")
+              .agg(F.sum("bud_sls_amt").alias("amount"))
+              .groupBy("dept_store_nbr", "fin_eow_dt")
+              .agg(F.max(F.when(budget, F.col("amount"))).alias("budget"),
+                   F.max_by(F.when(forecast, F.col("amount")),
+                            F.when(forecast, F.col("for_ver"))).alias("forecast")))
+    periods = days.select("fin_eow_dt", "yr_per").distinct()
+    key = F.col("dept_store_nbr")
+    rows = weekly.join(periods, "fin_eow_dt").select(
+        "yr_per", F.expr("dept_store_nbr div 10000000").alias("corp"),
+        F.expr("dept_store_nbr div 1000 % 10000").alias("store"), (key % 1000).alias("dept"),
+        "budget", "forecast")
+    groups = ["yr_per", "corp", "store", "dept"]
+    levels = F.element_at(F.array(*map(F.lit, ("dept", "store", "corp", "all"))),
+                          F.grouping("corp") + F.grouping("store") + F.grouping("dept") + 1)
+    total = {c: F.sum(c).cast("decimal(22,4)") for c in ("budget", "forecast")}
+    return (rows.groupingSets([groups[:n] for n in (4, 3, 2, 1)], *groups)
+            .agg(levels.alias("level"), *[v.alias(c) for c, v in total.items()])
+            .select("yr_per", "level", *groups[1:], "budget", "forecast",
+                    (F.col("forecast") - F.col("budget")).alias("gap")))
+
+
 def file_layout(means: DataFrame) -> DataFrame:
     """Fixed fields: zero-padded corp, store, dept, amount (sign lost) and period."""
     corp, store, dept = split_packed_key("dept_store_nbr")
@@ -98,6 +129,11 @@ def budget_text_lines(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_
     return spark.read.text(folder).select(F.col("value").alias("line"))
 
 
+def budget_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``store_budgets`` rolled up for every period of ``fiscal_days``."""
+    return rollup(table(spark, tables_dir, "fiscal_days"), table(spark, tables_dir, "store_budgets"))
+
+
 def budget_vs_forecast(spark: SparkSession, tables_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Mean weekly budget and forecast side by side per packed key (null where absent)."""
     days = table(spark, tables_dir, "fiscal_days")
@@ -165,3 +201,19 @@ SELECT coalesce(b.dept_store_nbr, f.dept_store_nbr) AS dept_store_nbr,
        greatest(b.yp, f.yp) AS yr_per
 FROM b FULL OUTER JOIN f ON b.dept_store_nbr = f.dept_store_nbr
 """
+
+ROLLUP_SQL = """
+WITH f AS (SELECT *, max(for_ver) OVER (PARTITION BY dept_store_nbr, fin_eow_dt) AS latest
+           FROM store_budgets WHERE bud_ind = 'FOR'),
+r AS (SELECT dept_store_nbr, fin_eow_dt, bud_sls_amt AS b, NULL AS f FROM store_budgets
+      WHERE bud_ind = 'BUD' AND for_ver = 0
+      UNION ALL SELECT dept_store_nbr, fin_eow_dt, NULL, bud_sls_amt FROM f WHERE for_ver = latest),
+k AS (SELECT yr_per, dept_store_nbr // 10000000 AS corp, dept_store_nbr // 1000 % 10000 AS store,
+             dept_store_nbr % 1000 AS dept, b, f
+      FROM r JOIN (SELECT DISTINCT fin_eow_dt, yr_per FROM fiscal_days) USING (fin_eow_dt))
+SELECT yr_per, CASE grouping(corp, store, dept) WHEN 0 THEN 'dept' WHEN 1 THEN 'store'
+                                                WHEN 3 THEN 'corp' ELSE 'all' END AS level,
+       corp, store, dept, sum(b) AS budget, sum(f) AS forecast, sum(f) - sum(b) AS gap
+FROM k GROUP BY GROUPING SETS ((yr_per, corp, store, dept), (yr_per, corp, store), (yr_per, corp),
+                               (yr_per))
+"""

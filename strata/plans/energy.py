@@ -118,6 +118,32 @@ def state_list(silver: DataFrame, skip_prefixes: Sequence[str] = SKIP_PREFIXES)
             .where(not_prefixed("state", skip_prefixes)).distinct())
 
 
+MONTHS = ("january", "february", "march", "april", "may", "june", "july", "august", "september",
+          "october", "november", "december")
+#: Monthly column families of the raw file, and the series each becomes.
+MONTHLY_FAMILIES = {"netgen": "net_generation", "tot_mmbtu": "total_mmbtu",
+                    "elec_mmbtu": "electric_mmbtu"}
+
+
+def monthly_generation(raw: DataFrame) -> DataFrame:
+    """Generation and fuel use per year, month and state from the monthly columns.
+
+    All monthly columns are summed per year and state in one pass; only those few rows
+    are turned into twelve each. Cells that are no numbers count as null, and a month in
+    which all are null keeps its row.
+    """
+    def cell(family: str, month: str) -> F.Column:
+        return F.sum(F.trim(F.col(f"{family}_{month}")).try_cast(AMOUNT_TYPE))
+
+    rows = raw.where(has_plant_id(raw) & _as_int("year").isNotNull() & F.col("state").isNotNull())
+    sums = rows.groupBy(_as_int("year").alias("year"), "state").agg(*[
+        F.struct(F.lit(n).alias("month"), *[cell(family, month).alias(name)
+                                            for family, name in MONTHLY_FAMILIES.items()])
+        .alias(month) for n, month in enumerate(MONTHS, 1)])
+    return sums.select("year", "state", F.explode(F.array(*MONTHS)).alias("m")).select(
+        "year", "m.month", "state", *[f"m.{name}" for name in MONTHLY_FAMILIES.values()])
+
+
 def year_counts(raw: DataFrame) -> DataFrame:
     """Raw, kept and dropped rows per trimmed raw year cell."""
     kept = has_plant_id(raw).cast("long")
@@ -160,6 +186,11 @@ def energy_state_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return state_list(refine_plants(table(spark, tables_dir, "plant_fuel")))
 
 
+def energy_monthly_generation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly series of ``plant_fuel``."""
+    return monthly_generation(table(spark, tables_dir, "plant_fuel"))
+
+
 def energy_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return year_counts(table(spark, tables_dir, "plant_fuel"))
 
@@ -227,3 +258,18 @@ SELECT TRY_CAST(trim(plant_id) AS INTEGER) AS plant_id, combined_heat_and_power_
        TRY_CAST(trim("year") AS INTEGER) AS "year"
 FROM plant_fuel WHERE TRY_CAST(trim(plant_id) AS INTEGER) IS NOT NULL
 """
+
+_MONTH_ROWS_SQL = " UNION ALL ".join(
+    f"""SELECT TRY_CAST(trim(year) AS INT) AS year, {n} AS month, state,
+       TRY_CAST(trim(netgen_{month}) AS DECIMAL(18,3)) AS a,
+       TRY_CAST(trim(tot_mmbtu_{month}) AS DECIMAL(18,3)) AS b,
+       TRY_CAST(trim(elec_mmbtu_{month}) AS DECIMAL(18,3)) AS c
+FROM plant_fuel WHERE TRY_CAST(trim(plant_id) AS INT) IS NOT NULL AND state IS NOT NULL
+  AND TRY_CAST(trim(year) AS INT) IS NOT NULL
+""" for n, month in enumerate(MONTHS, 1))
+
+MONTHLY_GENERATION_SQL = f"""
+SELECT year, month, state, CAST(sum(a) AS DECIMAL(28,3)) AS net_generation,
+       CAST(sum(b) AS DECIMAL(28,3)) AS total_mmbtu, CAST(sum(c) AS DECIMAL(28,3)) AS electric_mmbtu
+FROM ({_MONTH_ROWS_SQL}) m GROUP BY year, month, state
+"""

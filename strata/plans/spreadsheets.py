@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.operators.columns import drop_columns
 from strata.sinks.files import overwrite_table
 from strata.sources.files import read_csv_tree
-from strata.sources.workbooks import read_workbooks
+from strata.sources.workbooks import CELL_SCHEMA, read_workbooks
 
 FILLER_PREFIX = "Column"
 
@@ -30,7 +31,9 @@ def sheets_to_csv(spark: SparkSession, cells: DataFrame, folder: str) -> list[tu
     staged = f"{folder}/_cells"
     cells.withColumn("_file", F.regexp_replace("file", r"[^A-Za-z0-9_.-]", "_")) \
         .write.mode("overwrite").partitionBy("sheet", "_file").parquet(staged)
-    stored = spark.read.parquet(staged)
+    # Sheet names stay text: 01 and 1 are two sheets.
+    stored = spark.read.schema(T.StructType(
+        [*CELL_SCHEMA, T.StructField("_file", T.StringType())])).parquet(staged)
     sheets = [(r.sheet, r._file) for r in stored.select("sheet", "_file").distinct().collect()]
     for sheet, file in sheets:
         rows = stored.where((F.col("sheet") == sheet) & (F.col("_file") == file))
@@ -40,7 +43,9 @@ def sheets_to_csv(spark: SparkSession, cells: DataFrame, folder: str) -> list[tu
                  for i, h in enumerate(header.cells)] if header else []
         body = rows.where(F.col("row") > first_row)
         table = body.select(*[F.col("cells")[i].alias(n) for i, n in enumerate(names)])
-        table.write.mode("overwrite").option("header", True).csv(f"{folder}/{sheet}/{file}")
+        (table.write.mode("overwrite").option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(f"{folder}/{sheet}/{file}"))
     return sheets
 
 
@@ -56,7 +61,8 @@ def sheets_to_parquet(spark: SparkSession, csv_root: str, dst: str,
     written = []
     for (sheet,) in listing:
         typed = spark.read.option("header", True).option("inferSchema", True) \
-            .option("recursiveFileLookup", True).csv(f"{csv_root}/{sheet}")
+            .option("recursiveFileLookup", True).option("multiLine", True).option("escape", '"') \
+            .csv(f"{csv_root}/{sheet}")
         typed = drop_columns(typed, prefixes=[FILLER_PREFIX])
         target = f"{dst}/{sheet}"
         overwrite_table(typed, target, sources=[csv_root])

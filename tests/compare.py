@@ -11,6 +11,7 @@ import os
 import duckdb
 import numpy as np
 import pandas as pd
+from pyspark.sql import Row
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:
@@ -42,6 +43,8 @@ def _norm_value(v):
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, np.ndarray):
         return tuple(_norm_value(x) for x in v.tolist())
+    if isinstance(v, Row):  # DuckDB returns structs as dictionaries
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
     if isinstance(v, dict):

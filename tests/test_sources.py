@@ -91,6 +91,19 @@ def test_workbooks(spark, scratch_dir):
     assert items.count() == 2
 
 
+def test_sheet_names_and_cells_stay_text(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/books")
+    for name, note in (("01", "two\nlines"), ("1", 'a "quoted", part\\'), ("2024-01-05", "\n")):
+        _xlsx(f"{scratch_dir}/books/b{name}.xlsx", [
+            (name, [(1, [("A1", "s", "id"), ("B1", "s", "note")]),
+                    (2, [("A2", "n", "7"), ("B2", "s", note)])])])
+    out = spreadsheets.workbooks_to_parquet(spark, f"{scratch_dir}/books", f"{scratch_dir}/conv")
+    found = {r.sheet: [tuple(x) for x in spark.read.parquet(r.path).collect()]
+             for r in out.collect()}
+    assert found == {"01": [(7, "two\nlines")], "1": [(7, 'a "quoted", part\\')],
+                     "2024-01-05": [(7, "\n")]}
+
+
 def test_csv_like_and_schema_check(spark, scratch_dir):
     header = "Plant Id,State (Code),Total & Net.Gen,year\n"
     with open(f"{scratch_dir}/y1.csv", "w") as f:
