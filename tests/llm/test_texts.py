@@ -192,16 +192,47 @@ def test_license_notices(spark):
 
 
 def test_exact_notices_are_found_wherever_they_stand(spark):
-    notices = [text for _, text in licenses.NOTICES] + ["one two three"]
+    notices = [text for _, text in licenses.NOTICES] + ["one two three", "four five six seven"]
     templates = spark.createDataFrame([(i, "x", text) for i, text in enumerate(notices)],
                                       "template_id int, license string, text string")
     filler = words(12, 4_000)
-    for chosen, used in ((notices, templates), (notices[:-1], templates.where("template_id < 12"))):
-        texts = [" ".join([*filler[i:i + 12 + i % 4], chosen[i % len(chosen)], *filler[i + 20:i + 35]])
-                 for i in range(3_000)]
-        found = licenses.license_matches(frame(spark, texts), used).collect()
-        pairs = {(r.doc_id, r.template_id) for r in found if r.containment == 1}
-        assert {(i, i % len(chosen)) for i in range(3_000)} <= pairs
+    texts = [" ".join([*filler[i:i + 12 + i % 4], notices[i % len(notices)], *filler[i + 20:i + 35]])
+             for i in range(1_500)]
+    found = licenses.license_matches(frame(spark, texts), templates).collect()
+    assert {(r.doc_id, r.template_id, r.containment, r.place) for r in found} == {
+        (i, i % len(notices), 1.0, 12 + i % 4) for i in range(1_500)}
+
+
+def _runs(text: str) -> list[tuple]:
+    found = [w for w in re.split(r"[\W_]+", text.lower()) if w]
+    return list(zip(found, found[1:], found[2:]))
+
+
+def test_changed_notices_equal_brute_force(spark):
+    rng = np.random.default_rng(6)
+    templates = [(i, name, text) for i, (name, text) in enumerate(licenses.NOTICES)]
+    texts = []
+    for i in range(160):
+        part = templates[i % len(templates)][2].split()
+        for k in rng.integers(0, len(part), rng.integers(0, 1 + len(part) // 14)):
+            part[k] = rng.choice(["other", "", "two words"])
+        texts.append(" ".join([*words(i, 30), *part, *words(i + 500, 30), *part[:len(part) // 2]]))
+    expected = set()
+    for doc_id, text in enumerate(texts):
+        runs, matches = _runs(text), []
+        for template_id, _, wanted in templates:
+            wanted = _runs(wanted)
+            slack = -(-len(wanted) // 10)
+            best = max((len({*runs[max(s - slack, 0):s + len(wanted) + slack]} & {*wanted}), -s)
+                       for s in range(len(runs)))
+            if best[0] >= 0.9 * len({*wanted}):
+                matches.append((*best, -template_id))
+        if matches:
+            expected.add((doc_id, templates[-max((m[0], m[2]) for m in matches)[1]][1]))
+    found = licenses.license_matches(frame(spark, texts), licenses.notice_templates(spark)).collect()
+    assert {(r.doc_id, r.license) for r in found} == expected and len(found) == len(expected)
+    assert 60 < len(expected) < 160
+    assert {"BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0"} <= {name for _, name in expected}
 
 
 @pytest.fixture(scope="module")
@@ -260,6 +291,9 @@ def test_empty_tables(spark, scratch_dir, scanner):
     assert packing.pack(packing.cut_documents(none, tokenizer, 2, 32), 32).count() == 0
     assert jaccard_join.similar_documents(none).count() == 0
     assert decontamination.benchmark_overlaps(none, items).count() == 0
+    notices = licenses.notice_templates(spark)
+    assert licenses.license_matches(none, notices).count() == 0
+    assert licenses.license_matches(frame(spark, ["some text"]), notices.where("false")).count() == 0
     assert decontamination.benchmark_overlaps(frame(spark, ["some text"]), items).count() == 0
     assert none.select(secret_scan.secret_spans("text", scanner)).count() == 0
     model = language_id.fit_language_model(none)
