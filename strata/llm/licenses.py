@@ -50,11 +50,18 @@ def _banded(rows: DataFrame, sizes: list[int]) -> DataFrame:
     return rows.withColumn("key", F.explode(F.array(*keys))).where("key IS NOT NULL")
 
 
-def _shingles(words: Column) -> Column:
-    """Hashes of all three-word runs of an array of words, in order."""
-    starts = F.when(F.size(words) >= WORDS, F.sequence(F.lit(1), F.size(words) - WORDS + 1))
-    return F.coalesce(F.transform(starts, lambda i: F.xxhash64(
-        *[F.element_at(words, i + k) for k in range(WORDS)])), F.array().cast("array<bigint>"))
+def _with_shingles(rows: DataFrame) -> DataFrame:
+    """Add ``shingles``: hashes of all three-word runs of each text, in order.
+
+    Both steps are exploded from arrays of one, so that Spark computes them once per row
+    and not again wherever they are used.
+    """
+    words = rows.select("*", F.explode(F.array(word_hashes(F.col("text")))).alias("_words"))
+    size = F.size("_words")
+    runs = F.arrays_zip(*[F.slice("_words", k + 1, size).alias(f"w{k}") for k in range(WORDS)])
+    hashes = F.transform(F.slice(runs, 1, F.greatest(size - WORDS + 1, F.lit(0))),
+                         lambda run: F.xxhash64(*[run[f"w{k}"] for k in range(WORDS)]))
+    return words.select(*rows.columns, F.explode(F.array(hashes)).alias("shingles"))
 
 
 def license_matches(docs: DataFrame, templates: DataFrame, share: float = 0.9) -> DataFrame:
@@ -74,9 +81,9 @@ def license_matches(docs: DataFrame, templates: DataFrame, share: float = 0.9) -
     """
     spark = docs.sparkSession
     path = work_dir(spark, "license-templates")
-    (templates.select("template_id", "license", _shingles(word_hashes(F.col("text"))).alias("all"))
-     .select("template_id", "license", F.size("all").alias("length"),
-             F.array_distinct("all").alias("wanted")).where("length > 0").write.parquet(path))
+    (_with_shingles(templates.select("template_id", "license", "text"))
+     .select("template_id", "license", F.size("shingles").alias("length"),
+             F.array_distinct("shingles").alias("wanted")).where("length > 0").write.parquet(path))
     known = spark.read.parquet(path)
     width = SHINGLES + WORDS - 1
     lengths = known.select("template_id", "length", F.least("length", F.lit(SHINGLES)).alias("size"))
@@ -104,8 +111,7 @@ def license_matches(docs: DataFrame, templates: DataFrame, share: float = 0.9) -
         return F.struct(*[hit[c].alias(c) for c in ("template_id", "start", "windows")],
                         F.slice(F.col("shingles"), first + 1, end - first).alias("held"))
 
-    held = (docs.select("doc_id", "text").join(hits, "doc_id")
-            .select("doc_id", "hits", _shingles(word_hashes(F.col("text"))).alias("shingles"))
+    held = (_with_shingles(docs.select("doc_id", "text").join(hits, "doc_id"))
             .select("doc_id", F.inline(F.transform("hits", stretch))).join(known, "template_id"))
     found = F.size(F.array_intersect("held", "wanted"))
     best = (held.select("doc_id", "template_id", "license", "length", "start", "windows",
