@@ -56,7 +56,7 @@ def word_features(word: str) -> list[int]:
     upper = sum(map(str.isupper, value))
     letters = sum(map(str.isalpha, value))
     kinds = ["d" if c.isdigit() else "u" if c.isupper() else "l" if c.isalpha() else "o"
-             for c in value[:200]]
+             for c in value]
     changes = sum(a != b for a, b in zip(kinds, kinds[1:])) / max(len(kinds), 1)
     marks = size - digits - letters
     return _located(

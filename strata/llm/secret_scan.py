@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -44,6 +46,14 @@ def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _apart(spans: list[tuple[int, int]], base: list[tuple[str, int, int]]) -> list[tuple[int, int]]:
+    """Those of ``spans`` that overlap none of ``base``."""
+    ordered = sorted((start, end) for _, start, end in base)
+    starts = [start for start, _ in ordered]
+    reach = [0, *accumulate((end for _, end in ordered), max)]
+    return [(a, b) for a, b in spans if reach[bisect_left(starts, b)] <= a]
+
+
 @dataclass
 class SecretScanner:
     """Finds the secrets of many texts; keeps the tagger's scores of words it has seen."""
@@ -65,8 +75,7 @@ class SecretScanner:
             for i in range(start, end):
                 text = texts[i] or ""
                 base = pattern_spans(text)
-                extra = [("tagged", a, b) for a, b in tagged.get(i - start, ())
-                         if not any(a < end_ and begin < b for _, begin, end_ in base)]
+                extra = [("tagged", a, b) for a, b in _apart(tagged.get(i - start, []), base)]
                 out.append(sorted(base + extra, key=lambda s: (s[1], KINDS.index(s[0]))))
         return out
 
@@ -106,9 +115,12 @@ class SecretScanner:
             a, b = first[i], first[i + 1]
             tags = self.tagger.decode(scores[a:b])
             spans: list[list[int]] = []
-            for k in np.flatnonzero(tags != OUTSIDE):
+            held = np.flatnonzero(tags != OUTSIDE)
+            begins = starts[a + held] - bounds[i]
+            # code points before a word: its bytes without those that continue a character
+            continued = np.flatnonzero((data[bounds[i]:bounds[i + 1]] & 0xC0) == 0x80)
+            for k, at in zip(held, (begins - np.searchsorted(continued, begins)).tolist()):
                 word = data[starts[a + k]:ends[a + k]].tobytes().decode()
-                at = len(data[bounds[i]:starts[a + k]].tobytes().decode())
                 low, high = value_bounds(word)
                 if tags[k] == BEGIN or not spans or not k or tags[k - 1] == OUTSIDE:
                     spans.append([at + low, at + high])

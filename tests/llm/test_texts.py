@@ -252,6 +252,36 @@ def test_secret_spans_and_redaction(spark, scanner):
     assert got[0] is None and got[7] == texts[7] and got[6] == "my pwd: [secret] ok"
 
 
+def test_many_secrets_in_one_text(scanner):
+    # Made-up credentials among characters of several bytes, some within a pattern's span.
+    rng = np.random.default_rng(3)
+    values = ["".join(rng.choice(list("abcdXYZW0123456789"), 30)) for _ in range(400)]
+    parts = [rng.choice(["é my pwd: {}", "日本 token={}", "Bearer {}", "plain words"]).format(v)
+             for v in values]
+    text = " ".join(parts)
+    base = secret_scan.pattern_spans(text)
+    found = scanner.spans(["before", text, "é"])[1]
+    assert [s for s in found if s[0] != "tagged"] == sorted(base, key=lambda s: s[1])
+    tagged = [s for s in found if s[0] == "tagged"]
+    assert not [s for s in tagged for _, start, end in base if s[1] < end and start < s[2]]
+    announced = [v for v, p in zip(values, parts) if "pwd" in p]
+    assert len({text[a:b] for _, a, b in tagged} & set(announced)) > 0.9 * len(announced)
+
+
+def test_shortened_search_equals_plain_viterbi(scanner):
+    tagger, rng = scanner.tagger, np.random.default_rng(4)
+    for size in [1, 2, 7, 60] * 5:
+        scores = rng.normal(0, 6, (size, 3))
+        best = {(tag,): tagger.step[0, tag] + scores[0, tag] for tag in range(3)}
+        for row in scores[1:]:  # the best path to each last tag
+            paths = [(total + tagger.step[path[-1], tag] + row[tag], (*path, tag))
+                     for path, total in best.items() for tag in range(3)]
+            best = {path: total for total, path in
+                    (max(p for p in paths if p[1][-1] == tag) for tag in range(3))}
+        path = max(best, key=lambda p: best[p] + tagger.step[p[-1], 0])
+        assert tagger.decode(scores).tolist() == list(path)
+
+
 def test_tagger_on_held_out_lines(scanner):
     right = wrong = 0
     for line in example_lines(300, seed=77):
