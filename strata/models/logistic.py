@@ -109,6 +109,22 @@ def predict(model: PipelineModel, df: DataFrame, name: str = "predicted_label",
     return scored.withColumn(name, p >= F.lit(threshold)).select(*df.columns, name)
 
 
+def prediction_quality(model: PipelineModel, df: DataFrame, label: str, threshold: float = 0.5
+                       ) -> tuple[int, int, float | None]:
+    """Rows predicted positive, those of them that are, and the area under the ROC curve.
+
+    The area is exact (no bins), and null if the rows have one label only.
+    """
+    scored = model.transform(df).select(
+        F.col(label).cast("double").alias("label"), vector_element("probability", 1).alias("p"))
+    positive = F.col("p") >= threshold
+    predicted, hits, labels = scored.agg(
+        F.count_if(positive), F.count_if(positive & (F.col("label") == 1)),
+        F.count_distinct("label")).first()
+    area = BinaryClassificationEvaluator(rawPredictionCol="p", labelCol="label", numBins=0)
+    return predicted, hits, float(area.evaluate(scored)) if labels == 2 else None
+
+
 def linear_probability(weights: dict[str, float], intercept: float) -> Column:
     """``1 / (1 + exp(-(intercept + sum(w * x))))`` as a Column expression."""
     z = F.lit(float(intercept))

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.aggregates import grouped_share
@@ -191,6 +191,33 @@ def energy_monthly_generation(spark: SparkSession, tables_dir: str) -> DataFrame
     return monthly_generation(table(spark, tables_dir, "plant_fuel"))
 
 
+def heat_rates(silver: DataFrame) -> DataFrame:
+    """Heat burnt per megawatt-hour by plant, fuel and year, beside the last earlier rate.
+
+    ``previous_year`` is the latest year before in which the plant has a rate for the fuel. A
+    plant and fuel have one row per year, so the window over them stays small.
+    """
+    years = silver.where("year IS NOT NULL").groupBy(
+        "plant_id", F.col("reported_fuel_type_code").alias("fuel"), "year").agg(
+        F.sum("elec_fuel_consumption_mmbtu").alias("heat_mmbtu"),
+        F.sum("net_generation_megawatthours").alias("generation_mwh"))
+    rate = F.when(F.col("generation_mwh") > 0,
+                  F.col("heat_mmbtu").cast("double") / F.col("generation_mwh").cast("double"))
+    rated = years.withColumn("heat_rate", rate)
+    earlier = Window.partitionBy("plant_id", "fuel").orderBy("year").rowsBetween(
+        Window.unboundedPreceding, -1)
+    previous = F.last(F.when(F.col("heat_rate").isNotNull(), F.struct("year", "heat_rate")),
+                      ignorenulls=True).over(earlier)
+    return rated.withColumn("_last", previous).select(
+        *rated.columns, F.col("_last.year").alias("previous_year"),
+        F.col("_last.heat_rate").alias("previous_heat_rate"))
+
+
+def energy_heat_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Heat rates of every plant in ``plant_fuel``."""
+    return heat_rates(refine_plants(table(spark, tables_dir, "plant_fuel")))
+
+
 def energy_year_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return year_counts(table(spark, tables_dir, "plant_fuel"))
 
@@ -273,3 +300,16 @@ SELECT year, month, state, CAST(sum(a) AS DECIMAL(28,3)) AS net_generation,
        CAST(sum(b) AS DECIMAL(28,3)) AS total_mmbtu, CAST(sum(c) AS DECIMAL(28,3)) AS electric_mmbtu
 FROM ({_MONTH_ROWS_SQL}) m GROUP BY year, month, state
 """
+
+HEAT_RATES_SQL = f"""
+WITH g AS (SELECT plant_id, reported_fuel_type_code AS fuel, "year",
+                  CAST(sum(elec_fuel_consumption_mmbtu) AS DECIMAL(28,3)) AS heat_mmbtu,
+                  CAST(sum(net_generation_megawatthours) AS DECIMAL(28,3)) AS generation_mwh
+           FROM ({SILVER_ROWS_SQL}) s WHERE "year" IS NOT NULL GROUP BY ALL),
+r AS (SELECT *, CASE WHEN generation_mwh > 0 THEN
+                CAST(heat_mmbtu AS DOUBLE) / CAST(generation_mwh AS DOUBLE) END AS heat_rate FROM g)
+SELECT r.*, p."year" AS previous_year, p.heat_rate AS previous_heat_rate
+FROM r LEFT JOIN r p ON p.plant_id = r.plant_id AND p.fuel IS NOT DISTINCT FROM r.fuel
+  AND p."year" = (SELECT max(q."year") FROM r q WHERE q.plant_id = r.plant_id AND q."year" < r."year"
+                    AND q.fuel IS NOT DISTINCT FROM r.fuel AND q.heat_rate IS NOT NULL)
+"""

@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections.abc import Mapping
+from multiprocessing.pool import ThreadPool
 
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,8 @@ from pyspark.sql import types as T
 from strata.functions.numbers import log_count, threshold_label
 from strata.functions.text import keyword_flag
 from strata.models.logistic import (
-    coefficients, fit_classifier, l2_grid, linear_probability, predict, scaling_sql, tune_l2,
+    coefficients, fit_classifier, l2_grid, linear_probability, predict, prediction_quality,
+    scaling_sql, tune_l2,
 )
 from strata.operators.aggregates import column_moments
 from strata.operators.filters import since_anchor, trailing_days
@@ -193,6 +195,44 @@ def fit_model(split: DataFrame, mean: float | None, std: float | None, l2: float
     return fit_classifier(train, MODEL_INPUTS, "label", l2, scaler=scaler_stage(mean, std))
 
 
+BACKTEST_COLUMNS = ("month string, training_rows long, test_rows long, mass_closures long, "
+                    "predicted long, hits long, auc double")
+
+
+def backtest(features: DataFrame, days: int = LOOKBACK_DAYS, l2: float = 1.0,
+             parallelism: int = 4) -> DataFrame:
+    """How well each month would have been predicted by a model of the ``days`` before it.
+
+    One row per month with rows of its own and before it. ``predicted``, ``hits`` and ``auc``
+    are null where the training rows have one label only, ``auc`` also where the month has.
+    The features are stored once; only one row per month comes to the driver.
+    """
+    spark = features.sparkSession
+    rows = reliable_checkpoint(features.where("time_opened IS NOT NULL").select(
+        "time_opened", F.date_format("time_opened", "yyyy-MM").alias("month"), "avg_count", "label",
+        *[F.col(f).cast("double").alias(f) for f in FLAGS]))
+    months = rows.groupBy("month").agg(
+        F.count("*").alias("rows"), F.count_if("label").alias("closures")).orderBy("month").collect()
+
+    def one_month(tested) -> tuple | None:
+        start = dt.datetime.strptime(tested["month"], "%Y-%m").replace(tzinfo=dt.timezone.utc)
+        train = rows.where((F.col("time_opened") >= start - dt.timedelta(days=days))
+                           & (F.col("time_opened") < start))
+        count, labels = train.agg(F.count("*"), F.count_distinct("label")).first()
+        if not count:
+            return None
+        quality = (None, None, None)
+        if labels == 2:
+            _, mean, std = moments(train)
+            model = fit_classifier(train, MODEL_INPUTS, "label", l2, scaler=scaler_stage(mean, std))
+            quality = prediction_quality(model, rows.where(F.col("month") == tested["month"]), "label")
+        return tested["month"], count, tested["rows"], tested["closures"], *quality
+
+    with ThreadPool(parallelism) as pool:
+        results = [r for r in pool.map(one_month, months) if r]
+    return spark.createDataFrame(results, BACKTEST_COLUMNS)
+
+
 # Jobs over a folder of tables ------------------------------------------------------
 
 
@@ -206,6 +246,11 @@ def incident_mass_closures(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mass_closures(burst_features(table(spark, tables_dir, "incidents")))
 
 
+def incident_model_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The mass-closure model tested on every month of ``incidents``."""
+    return backtest(burst_features(table(spark, tables_dir, "incidents")))
+
+
 def incident_feature_moments(spark: SparkSession, tables_dir: str) -> DataFrame:
     window = training_window(burst_features(table(spark, tables_dir, "incidents")))
     return column_moments(window.select(log_count("avg_count").alias("x")), "x") \

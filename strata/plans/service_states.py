@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.operators.sequences import AFTER, BEFORE, nearest_marks
@@ -65,6 +65,38 @@ def availability(log: DataFrame, until: dt.datetime = NOW) -> DataFrame:
             .withColumn("availability", 1 - F.col("down_seconds") / F.col("observed_seconds")))
 
 
+def outage_peaks(log: DataFrame, until: dt.datetime = NOW) -> DataFrame:
+    """Per server and day, the most services that were down in one second, and the first such second.
+
+    Days run from a server's first entry to the last one before ``until``; entries from then
+    on are ignored. Changes are summed per second, then within each day, whose seconds are
+    bounded; a day's start only adds the number that was down before, so servers with most
+    of the entries need no window over all of them.
+    """
+    day = 86_400
+    last_day = F.floor((F.unix_seconds(F.lit(until).cast("timestamp")) - 1) / day)
+    used = log.where(state_instant() < F.lit(until).cast("timestamp"))
+    first = F.floor(F.min(F.unix_seconds(state_instant())) / day)
+    starts = used.groupBy(SERVER).agg(F.explode(F.sequence(first, last_day)).alias("day")).select(
+        SERVER, (F.col("day") * day).alias("second"), F.lit(0).alias("change"))
+    down = outages(used)
+    changes = starts.union(down.select(SERVER, F.unix_seconds("started"), F.lit(1))).union(
+        down.where("ended IS NOT NULL").select(SERVER, F.unix_seconds("ended"), F.lit(-1)))
+    seconds = changes.groupBy(SERVER, "second").agg(F.sum("change").alias("change")).withColumn(
+        "day", F.floor(F.col("second") / day))
+    within = Window.partitionBy(SERVER, "day").orderBy("second")
+    days = (seconds.withColumn("down", F.sum("change").over(within))
+            .groupBy(SERVER, "day").agg(
+                F.max(F.struct("down", (-F.col("second")).alias("before"))).alias("peak"),
+                F.sum("change").alias("change")))
+    earlier = Window.partitionBy(SERVER).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.sum("change").over(earlier), F.lit(0))
+    return days.select(
+        SERVER, F.date_from_unix_date(F.col("day").cast("int")).alias("day"),
+        (F.col("peak.down") + carried).alias("peak_down"),
+        F.timestamp_seconds(-F.col("peak.before")).alias("peak_at"))
+
+
 def state_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outages of every service in ``state_log``."""
     return outages(table(spark, tables_dir, "state_log"))
@@ -75,6 +107,11 @@ def state_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
     return availability(table(spark, tables_dir, "state_log"))
 
 
+def state_outage_peaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily peaks of services that were down at once, for every server in ``state_log``."""
+    return outage_peaks(table(spark, tables_dir, "state_log"))
+
+
 # Reference SQL (DuckDB): the same reports with whole-service windows -------------------
 
 _SECONDS_SQL = """
@@ -109,3 +146,19 @@ SELECT nagios_server, host_name, strftime(month, '%Y-%m') AS month,
        1 - coalesce(sum(len) FILTER (down), 0) / sum(len) AS availability
 FROM p GROUP BY nagios_server, host_name, strftime(month, '%Y-%m')
 """
+
+# Counts the services that are down at each second in which one changes, and at each midnight.
+OUTAGE_PEAKS_SQL = f"""
+WITH s AS (SELECT * FROM ({_SECONDS_SQL}) x WHERE t < TIMESTAMP '2024-07-01'),
+n AS (SELECT *, coalesce(lead(t) OVER (PARTITION BY nagios_server, host_name, service_description
+                                       ORDER BY t), TIMESTAMP '2024-07-01') AS until FROM s),
+days AS (SELECT nagios_server, unnest(generate_series(date_trunc('day', min(t)),
+                TIMESTAMP '2024-06-30', INTERVAL 1 DAY)) AS t FROM s GROUP BY nagios_server),
+p AS (SELECT nagios_server, t FROM days UNION SELECT nagios_server, t FROM s),
+c AS (SELECT p.nagios_server, p.t, count(n.t) AS down
+      FROM p LEFT JOIN n ON n.down AND n.nagios_server IS NOT DISTINCT FROM p.nagios_server
+                        AND n.t <= p.t AND p.t < n.until GROUP BY ALL)
+SELECT nagios_server, CAST(t AS DATE) AS day, max(down) AS peak_down,
+       arg_max(t, (down, -epoch(t))) AS peak_at
+FROM c GROUP BY ALL
+"""
