@@ -40,6 +40,9 @@ from strata.session import table, work_dir
 
 ORDERS = 3
 CHUNK_BYTES = 2_000_000
+#: Binary digits for a document's place in its chunk, and for a chunk's number in its task.
+#: A chunk never holds more documents than an Arrow batch, which is kept to 1,000.
+PLACE_BITS, CHUNK_BITS = 12, 22
 
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
@@ -95,7 +98,7 @@ def _scatter(docs: DataFrame, words: int, buckets: int) -> DataFrame:
     """
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        chunk = TaskContext.get().partitionId() << 24
+        chunk = TaskContext.get().partitionId() << CHUNK_BITS
         for batch in batches:
             texts = batch["text"].tolist()
             ids = batch["doc_id"].astype("Int64")
@@ -161,7 +164,7 @@ def _gather(percent: int, buckets: int):
         cuts = np.searchsorted(doc[order], np.arange(len(ids) + 1))
         held = [tokens[order[a:b]] if ok else None for a, b, ok in zip(cuts, cuts[1:], may_link)]
         return pd.DataFrame({
-            "row": (int(chunk["chunk"].iloc[0]) << 20) + np.arange(len(ids)),
+            "row": (int(chunk["chunk"].iloc[0]) << PLACE_BITS) + np.arange(len(ids)),
             "doc_id": pd.array(np.where(null == 1, 0, ids), "Int64").copy(),
             "no_id": null == 1, "n_shingles": sizes,
             "digest": [hashlib.blake2b(h.tobytes(), digest_size=16).digest()

@@ -91,6 +91,46 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(_FILES).parquet(path).mapInPandas(documents, _DOCUMENTS)
 
 
+def token_occurrences(spark: SparkSession, path: str, tokens: list[int]) -> DataFrame:
+    """Every place of the given tokens in a folder of token files: token, doc_id, place.
+
+    ``place`` counts the ids before it in its document. The files stay compressed: each
+    looks its occurrences up in its own matrix.
+    """
+
+    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for row in batch.itertuples(index=False):
+                matrix = WaveletMatrix.from_bytes(row.matrix)
+                starts = np.cumsum(row.doc_tokens) - row.doc_tokens
+                for token in dict.fromkeys(tokens):
+                    found = np.array(matrix.positions(token), np.int64)
+                    doc = np.searchsorted(starts, found, "right") - 1
+                    yield pd.DataFrame({
+                        "token": token,
+                        "doc_id": pd.array([None if pd.isna(row.doc_ids[d]) else int(row.doc_ids[d])
+                                            for d in doc], "Int64"),
+                        "place": found - starts[doc]})
+
+    return spark.read.schema(_FILES).parquet(path).mapInPandas(
+        places, "token long, doc_id long, place long")
+
+
+def token_totals(spark: SparkSession, path: str, tokens: list[int]) -> DataFrame:
+    """How often each of the given tokens occurs in a folder of token files: token, occurrences."""
+
+    def counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for content in batch["matrix"]:
+                matrix = WaveletMatrix.from_bytes(content)
+                yield pd.DataFrame([(t, matrix.count(t)) for t in dict.fromkeys(tokens)],
+                                   columns=["token", "occurrences"])
+
+    return (spark.read.schema(_FILES).parquet(path).select("matrix")
+            .mapInPandas(counts, "token long, occurrences long")
+            .groupBy("token").agg(F.sum("occurrences").alias("occurrences")))
+
+
 def file_starts(spark: SparkSession, path: str) -> DataFrame:
     """Ids before each file in the whole corpus; only the files' sizes are read.
 

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from strata.llm.hnsw import SmallWorld
 from strata.session import table, work_dir
 
-SHARD_VECTORS = 2_000
+#: Every query searches every shard, at a cost that hardly depends on the shard's size.
+SHARD_VECTORS = 10_000
 QUERY_BLOCK = 10_000
 
 _INDEX = ("size int, shard long, nodes binary, vectors binary, layers int, links binary, "
@@ -104,7 +105,8 @@ def search_index(spark: SparkSession, path: str, queries: DataFrame, count: int,
             .applyInPandas(nearest, "query_id long, node long, score double"))
 
 
-def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
+def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5,
+                       shard_vectors: int = SHARD_VECTORS) -> DataFrame:
     """The ``k`` nearest ``vectors`` (vec_id, embedding) of each query, by cosine.
 
     ``queries`` has the same columns; a query never finds its own vec_id. Returns
@@ -121,7 +123,7 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
     first.write.parquet(path)
     copies = spark.read.parquet(path)
     index = work_dir(spark, "vector-index")
-    build_index(copies.where("copy = 1").select("node", "embedding"), index)
+    build_index(copies.where("copy = 1").select("node", "embedding"), index, shard_vectors)
     asked = usable_vectors(queries).withColumnRenamed("vec_id", "query_id")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (search_index(spark, index, asked, k + 1)

@@ -52,6 +52,38 @@ def test_wavelet_matrix_answers_like_an_array():
         matrix[3000]
 
 
+def test_wavelet_matrix_of_many_frames():
+    ids = np.random.default_rng(2).integers(0, 40_000, 300_000)
+    ids[::3] = 11
+    content = WaveletMatrix.build(ids).to_bytes()
+    matrix = WaveletMatrix.from_bytes(content)
+    assert (matrix.ids() == ids).all()
+    assert [matrix[i] for i in range(0, 300_000, 29_989)] == ids[::29_989].tolist()
+    for token in (11, int(ids[1]), 0):
+        places = np.flatnonzero(ids == token)
+        assert matrix.positions(token) == places.tolist()
+        assert matrix.count(token, 131_072, 299_999) == (ids[131_072:299_999] == token).sum()
+    assert matrix.select(11, 77_777) == np.flatnonzero(ids == 11)[77_777]
+    for size in (0, 1, 131_072, 131_073):
+        matrix = WaveletMatrix.from_bytes(WaveletMatrix.build(ids[:size]).to_bytes())
+        assert (matrix.ids() == ids[:size]).all() and matrix.count(11) == (ids[:size] == 11).sum()
+        assert matrix.positions(11) == np.flatnonzero(ids[:size] == 11).tolist()
+
+
+def test_tokens_are_looked_up_in_files(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "files")
+    token_files.write_token_files(frame(spark, ODD), path, tokenizer_path("byte_bpe_50k.json"), 2,
+                                  file_tokens=100)
+    texts = [[*ids.tolist(), 2] for ids in TextEncoder(tokenizer_path("byte_bpe_50k.json")).encode(ODD)]
+    tokens = [2, texts[3][0], 49_999]
+    expected = sorted((t, d, i) for t in tokens for d, ids in enumerate(texts)
+                      for i, x in enumerate(ids) if x == t)
+    found = token_files.token_occurrences(spark, path, tokens).collect()
+    assert sorted(tuple(r) for r in found) == expected
+    totals = {r.token: r.occurrences for r in token_files.token_totals(spark, path, tokens).collect()}
+    assert totals == {t: sum(e[0] == t for e in expected) for t in tokens}
+
+
 def test_token_files_round_trip(spark, scratch_dir):
     path = os.path.join(scratch_dir, "files")
     token_files.write_token_files(frame(spark, ODD), path, tokenizer_path("byte_bpe_50k.json"), 2,

@@ -1,6 +1,7 @@
 """Vector search against brute force, and chat repair on invented conversations."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from strata.llm import chat
@@ -8,14 +9,15 @@ from strata.llm.chat import repair_conversations
 from strata.llm.vector_search import nearest_neighbours
 
 
-def test_neighbours_equal_brute_force(spark):
+@pytest.mark.parametrize("shard_vectors", [10_000, 60])
+def test_neighbours_equal_brute_force(spark, shard_vectors):
     vectors = np.random.default_rng(2).normal(size=(400, 8)).round(3)
     vectors[100:140] = vectors[100]  # a group of copies
     rows = [(i, v.tolist(), "x") for i, v in enumerate(vectors)]
     rows += [(900, None, "x"), (901, [0.0] * 8, "x"), (902, [float("nan")] * 8, "x"),
              (903, [None] * 8, "x")]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, node string")
-    found = nearest_neighbours(table, table.where("vec_id % 50 = 0"), 5).collect()
+    found = nearest_neighbours(table, table.where("vec_id % 50 = 0"), 5, shard_vectors).collect()
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     hits = 0
     for query in range(0, 400, 50):
