@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -46,8 +47,7 @@ class TextEncoder:
     distinct piece is encoded by the library, and the ids are put together.
     Texts with white space beyond ASCII, and tokenizers of another kind, are
     encoded whole. Pieces are told apart by 64-bit hashes, and remembered from
-    call to call up to ``RUNS_KEPT`` (about 100 MB). Make one for each task, so that
-    idle workers hold none.
+    call to call up to ``RUNS_KEPT`` (about 100 MB).
     """
 
     def __init__(self, path: str):
@@ -138,3 +138,13 @@ class TextEncoder:
         inside = bounds[:-1][bounds[:-1] < len(data)]
         cut[inside] = True
         return np.flatnonzero(cut)
+
+
+@lru_cache(maxsize=1)
+def text_encoder(path: str) -> TextEncoder:
+    """The encoder of a file; a worker keeps it, and the pieces it knows, from task to task.
+
+    A new one for each task would learn the same pieces again, which takes twice the time,
+    and leave more memory behind.
+    """
+    return TextEncoder(path)
