@@ -13,7 +13,7 @@ import numpy as np
 from strata.llm.runs import (KnownRuns, as_bytes, chunks, hash_runs, joined, ragged_take,
                              sums_between)
 
-RUNS_KEPT = 500_000
+RUNS_KEPT = 1_000_000
 
 #: White space beyond ASCII, as Unicode defines it.
 _WIDE_SPACE = re.compile(r"[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
@@ -47,7 +47,7 @@ class TextEncoder:
     distinct piece is encoded by the library, and the ids are put together.
     Texts with white space beyond ASCII, and tokenizers of another kind, are
     encoded whole. Pieces are told apart by 64-bit hashes, and remembered from
-    call to call up to ``RUNS_KEPT`` (about 100 MB).
+    call to call up to ``RUNS_KEPT`` (about 200 MB).
     """
 
     def __init__(self, path: str):
