@@ -3,6 +3,8 @@ import glob
 import json
 import os
 
+import pandas as pd
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from strata.functions.times import backfill_windows
@@ -243,3 +245,24 @@ def test_failed_slice_is_asked_once_and_again_in_the_next_run(spark, scratch_dir
     assert {open(p).read() for p in glob.glob(calls + "/*")} == {"x"}
     second = cap.capture_daily(spark, archive, service(False), NOW, retry=first.failed)
     assert "2024-06-29 00:00:00" in {r.state_time for r in second.rows.collect()}
+
+
+def test_replies_are_handed_on_one_by_one():
+    from strata.sources.http import _call_batches
+
+    asked = []
+    slices = pd.DataFrame({"source": ["a", "b"], "slice_start": [NOW, NOW], "slice_end": [NOW, NOW],
+                           "start_epoch": [1, 1], "end_epoch": [2, 2]})
+    replies = _call_batches([slices], lambda: lambda source, *_: asked.append(source) or source, False)
+    assert next(replies)["body"].tolist() == ["a"] and asked == ["a"]
+    assert next(replies)["body"].tolist() == ["b"] and next(replies, None) is None
+
+
+def test_long_replies_are_stored_in_small_row_groups(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "replies")
+    # Made-up replies of 3 MB that don't compress.
+    bodies = spark.range(0, 20, 1, 1).select(F.concat_ws("", F.transform(
+        F.sequence(F.lit(1), F.lit(50_000)), lambda i: F.sha2(F.concat("id", i), 256))).alias("body"))
+    bodies.write.options(**cap.REPLY_FILES).parquet(path)
+    file, = glob.glob(f"{path}/*.parquet")
+    assert pq.ParquetFile(file).metadata.num_row_groups >= 3
