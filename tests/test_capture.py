@@ -266,3 +266,16 @@ def test_long_replies_are_stored_in_small_row_groups(spark, scratch_dir):
     bodies.write.options(**cap.REPLY_FILES).parquet(path)
     file, = glob.glob(f"{path}/*.parquet")
     assert pq.ParquetFile(file).metadata.num_row_groups >= 3
+
+
+def test_compacting_a_month_does_not_sort_it(spark, scratch_dir):
+    from strata.sinks import maintenance
+
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    with maintenance.unsorted_writes(spark):
+        assert int(spark.conf.get(name)) > 0
+        spark.range(10).withColumn("m", F.col("id") % 7).coalesce(1).write.partitionBy("m").parquet(
+            f"{scratch_dir}/many")
+    assert spark.conf.get(name) == before
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch_dir}/many").collect()) == list(range(10))
