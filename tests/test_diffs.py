@@ -100,3 +100,17 @@ def test_references_with_numeric_and_odd_repo_names(spark):
                                    "repo string, path string, text string")
     got = {(r.repo, r.name): r.ref_path for r in find_references(names, corpus).collect()}
     assert got == {("007", "a.xml"): "007/p", ("r/x y", "b.xml"): "r/x y/q"}
+
+
+def test_few_prompts_are_in_memory_at_a_time(spark):
+    from strata.models.text_generation import generate_text
+
+    rows = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(rows)
+    spark.conf.set(rows, "10000")
+    try:
+        replies = generate_text(spark.createDataFrame([("a",)], "prompt string"), lambda: str.upper, runs=2)
+        assert [r.result for r in replies.collect()] == ["A", "A"]
+        assert int(spark.conf.get(rows)) <= 1_000
+    finally:
+        spark.conf.set(rows, before)
