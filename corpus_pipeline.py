@@ -19,7 +19,7 @@ from strata.llm.jaccard_join import similar_documents
 from strata.llm.language_id import fit_language_model, language
 from strata.llm.packing import cut_documents, pack
 from strata.llm.secret_scan import redacted, train_scanner
-from strata.session import table, work_dir
+from strata.session import passing_folders, table, work_dir
 
 SEQUENCE_TOKENS = 1024
 
@@ -93,10 +93,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each result is written to the work folder and reread."""
+    """Apply all stages to ``documents``; each result is written to the work folder and reread.
+
+    What a stage stores on its way is removed once its result is written.
+    """
     docs = table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         path = work_dir(spark, name)
-        stage(spark, docs, tables_dir).write.parquet(path)
+        with passing_folders(spark, f"{name}-steps"):
+            stage(spark, docs, tables_dir).write.parquet(path)
         docs = spark.read.parquet(path)
     return docs

@@ -3,6 +3,7 @@
 import os
 
 import corpus_pipeline
+from strata.session import checkpoint_root
 from tests.llm.test_texts import words
 
 SCHEMA = "doc_id long, text string, lang string, row string, _text int"
@@ -59,3 +60,15 @@ def test_row_numbers_outlast_other_file_splits(spark, scratch_dir):
     finally:
         spark.conf.set(setting, usual)
     assert after == before and len(set(after.values())) == 67
+
+
+def test_only_results_of_stages_stay(spark, scratch_dir, monkeypatch):
+    _corpus(spark).write.parquet(f"{scratch_dir}/documents.parquet")
+    (spark.createDataFrame([(1, " ".join(words(900, 20)))], "item_id long, text string")
+     .write.parquet(f"{scratch_dir}/benchmark.parquet"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[2:3])
+    root = checkpoint_root(spark).removeprefix("file:")
+    before = set(os.listdir(root))
+    assert corpus_pipeline.run(spark, scratch_dir).count() == 66
+    added = {name.rsplit("-", 1)[0] for name in set(os.listdir(root)) - before}
+    assert added - {"rdd"} == {"without_benchmark"}
