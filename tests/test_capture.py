@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.times import backfill_windows
 from strata.plans import capture as cap
+from strata.sinks import maintenance
 from strata.sinks.maintenance import partition_file_stats
 from strata.streaming.state import ingest_stream, month_counts_stream
 
@@ -279,3 +280,12 @@ def test_compacting_a_month_does_not_sort_it(spark, scratch_dir):
             f"{scratch_dir}/many")
     assert spark.conf.get(name) == before
     assert sorted(r.id for r in spark.read.parquet(f"{scratch_dir}/many").collect()) == list(range(10))
+
+
+def test_more_rows_are_compared_by_more_tasks(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(maintenance, "ROWS_PER_TASK", 10)
+    (spark.range(60).select((F.col("id") % 40).alias("a.b"), F.lit(None).cast("string").alias("c"))
+     .write.parquet(f"{scratch_dir}/rows"))
+    distinct = maintenance.distinct_rows(spark.read.parquet(f"{scratch_dir}/rows"))
+    assert distinct.rdd.getNumPartitions() == 7
+    assert sorted(r[0] for r in distinct.collect()) == list(range(40))
