@@ -5,6 +5,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from strata.operators import reach
 from strata.plans import diffs, incidents, service_states, work_orders
 from strata.session import table
 from tests.compare import assert_same_rows, duck
@@ -89,6 +90,18 @@ def test_impact_equals_a_walk(spark):
                      (2, ("r", "old/gone.txt")): 0, (2, ("r", "w.txt")): 1, (3, ("r", "z.bin")): 0}
 
 
+def test_rounds_of_a_search_hold_numbers_only(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(reach, "work_dir", lambda spark, name: f"{scratch_dir}/{name}")
+    key = F.col("node.name")
+    ways = spark.createDataFrame([("a", "b"), ("b", "c"), ("c", "a"), ("c", None)], "key string, name string")
+    start = spark.createDataFrame([(1, "a"), (2, None)], "root long, name string")
+    found = reach.reachable(start.select("root", F.struct("name").alias("node")),
+                            ways.select("key", F.struct("name").alias("node")), lambda node: node["name"])
+    assert sorted(found.select("root", key, "level").collect(), key=str) == [
+        (1, "a", 0), (1, "b", 1), (1, "c", 2), (1, None, 3), (2, None, 0)]
+    assert {t for _, t in spark.read.parquet(f"{scratch_dir}/reachable/reached").dtypes} == {"bigint", "int"}
+
+
 def test_outages_and_availability_equal_reference(spark):
     for scale in ("sf0.01", "odd"):
         con = duck(tables(scale))
