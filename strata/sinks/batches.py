@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.sinks.files import balanced
+from strata.sinks.files import balanced, unsorted_writes
 
 #: Readers skip folders whose names begin with an underscore.
 CLAIMED, STAGED = "_batches", "_staged"
@@ -51,7 +51,8 @@ def publish_batch(df: DataFrame, path: str, keys: Sequence[str], name: str) -> N
     claimed = make(f"{path}/{CLAIMED}/{name}")
     if not fs.exists(claimed):
         staged = f"{path}/{STAGED}/{uuid.uuid4().hex}"
-        balanced(df, keys).write.partitionBy(*keys).parquet(staged)
+        with unsorted_writes(spark):
+            balanced(df, keys).write.partitionBy(*keys).parquet(staged)
         fs.mkdirs(claimed.getParent())
         if not fs.rename(make(staged), claimed):
             raise OSError(f"cannot claim batch {name!r} in {path}")

@@ -289,3 +289,28 @@ def test_more_rows_are_compared_by_more_tasks(spark, scratch_dir, monkeypatch):
     distinct = maintenance.distinct_rows(spark.read.parquet(f"{scratch_dir}/rows"))
     assert distinct.rdd.getNumPartitions() == 7
     assert sorted(r[0] for r in distinct.collect()) == list(range(40))
+
+
+def test_partitioned_writes_do_not_sort_a_task_s_rows_first(spark, scratch_dir, monkeypatch):
+    from pyspark.sql.readwriter import DataFrameWriter
+
+    from strata.sinks.batches import publish_batch
+    from strata.sinks.files import append_partitioned, overwrite_partitions
+
+    name, found = "spark.sql.maxConcurrentOutputFileWriters", []
+    for method in ("save", "parquet"):
+        def noted(self, *args, write=getattr(DataFrameWriter, method), **kwargs):
+            found.append(int(spark.conf.get(name)))
+            return write(self, *args, **kwargs)
+
+        monkeypatch.setattr(DataFrameWriter, method, noted)
+    before = spark.conf.get(name)
+    rows = cap.tag_rows(_log_rows(spark, [("1", "a", "2024-05-01 00:00:00"),
+                                          ("2", "a", "2024-06-01 00:00:00")]))
+    path = f"{scratch_dir}/archive"
+    append_partitioned(rows, path, [cap.MONTH])
+    overwrite_partitions(rows, path, [cap.MONTH])
+    publish_batch(rows, path, [cap.MONTH], "run")
+    assert len(found) >= 3 and min(found) > 0
+    assert spark.conf.get(name) == before
+    assert spark.read.parquet(path).count() == 4
