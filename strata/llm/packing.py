@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -222,9 +223,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     histogram = np.zeros(capacity + 1, np.int64)
     for length, n in counts.groupBy("length").agg(F.sum("n")).collect():  # one row per length
         histogram[length] = n
-    plan = spark.createDataFrame(
-        plan_sequences(histogram),
-        "length long, first long, last long, sequence long, offset long")
+    # An Arrow table becomes rows without further Python workers, which would stay in memory.
+    plan = spark.createDataFrame(pa.Table.from_pandas(plan_sequences(histogram),
+                                                      preserve_index=False))
     rank = F.col("_rank") + F.col("_before")
     return (stored.join(starts, ["length", "_part"]).withColumn("_rank", rank)
             .join(F.broadcast(plan), "length")  # its size depends on the capacity alone

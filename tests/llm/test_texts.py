@@ -117,6 +117,18 @@ def test_packing_places_every_piece_once(spark):
         assert end <= 64
 
 
+def test_packing_plan_reaches_spark_without_python_workers(spark, monkeypatch):
+    from pyspark import SparkContext
+    from pyspark.sql import functions as F
+
+    def refused(*args, **kwargs):
+        raise AssertionError("rows would pass through Python workers")
+
+    pieces = spark.range(1, 30).select(F.col("id").alias("length"))
+    monkeypatch.setattr(SparkContext, "parallelize", refused)
+    assert packing.pack(pieces, 64).count() == 29
+
+
 def test_pattern_packing_is_near_the_bound():
     histogram = np.bincount(np.random.default_rng(0).integers(1, 65, 5000), minlength=65)
     plan = packing.plan_sequences(histogram)
