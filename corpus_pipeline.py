@@ -9,6 +9,8 @@ lang may be missing, null or more than usual; all stages but the last keep them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,10 +34,24 @@ def _numbered(docs: DataFrame) -> DataFrame:
     """
     path = work_dir(docs.sparkSession, "numbered")
     (docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"))
-     .write.parquet(path))
+     .write.option("compression", "zstd").parquet(path))
     return docs.sparkSession.read.parquet(path)
 
 
+def _without(docs: DataFrame, found: Callable[[DataFrame], DataFrame], name: str) -> DataFrame:
+    """``docs`` without the rows that ``found`` names, as doc_id.
+
+    ``found`` gets each text with its row number as doc_id. Only the numbers it returns are
+    kept; what it stores to find them takes more space than the documents and is removed.
+    """
+    spark, rows = docs.sparkSession, _numbered(docs)
+    path = work_dir(spark, name)
+    with passing_folders(spark, f"{name}-steps"):
+        (found(rows.select(F.col("row").alias("doc_id"), "doc.text"))
+         .select(F.col("doc_id").alias("row")).write.parquet(path))
+    return rows.join(spark.read.parquet(path), "row", "left_anti").select("doc.*")
+
+
 def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents whose language is recognized; learned from the labels in ``docs``.
 
@@ -51,19 +67,15 @@ def known_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the first document of each group of near copies."""
-    rows = _numbered(docs)
-    groups = similar_documents(rows.select(F.col("row").alias("doc_id"), "doc.text"))
-    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row"))
-    return rows.join(copies, "row", "left_anti").select("doc.*")
+    return _without(docs, lambda texts: similar_documents(texts).where("doc_id <> component_id"),
+                    "near-copies")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep documents that hold no passage of ``benchmark``."""
-    rows = _numbered(docs)
-    found = benchmark_overlaps(rows.select(F.col("row").alias("doc_id"), "doc.text"),
-                               table(spark, tables_dir, "benchmark"))
-    leaks = found.select(F.col("doc_id").alias("row")).distinct()
-    return rows.join(leaks, "row", "left_anti").select("doc.*")
+    benchmark = table(spark, tables_dir, "benchmark")
+    return _without(docs, lambda texts: benchmark_overlaps(texts, benchmark).select("doc_id").distinct(),
+                    "benchmark-leaks")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

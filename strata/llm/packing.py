@@ -16,10 +16,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.llm.batches import use_small_batches
 from strata.llm.encoding import text_encoder, tokenizer_path
@@ -188,33 +186,19 @@ def plan_sequences(histogram: np.ndarray) -> pd.DataFrame:
                         dtype="int64")
 
 
-def number_by_length(pieces: DataFrame) -> DataFrame:
-    """Add ``_part`` and ``_rank``: a piece's task, and its rank there among those of its length."""
-
-    def numbered(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen: dict[int, int] = {}
-        for batch in batches:
-            before = batch["length"].map(seen).fillna(0).astype("int64")
-            ranks = batch.groupby("length").cumcount() + before
-            for length, count in batch["length"].value_counts().items():
-                seen[length] = seen.get(length, 0) + count
-            yield batch.assign(_part=TaskContext.get().partitionId(), _rank=ranks)
-
-    fields = [*pieces.schema.fields, T.StructField("_part", T.IntegerType()),
-              T.StructField("_rank", T.LongType())]
-    return pieces.mapInPandas(numbered, T.StructType(fields))
-
-
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Give every piece (``length`` from 1 to ``capacity``) a ``sequence_id`` and an ``offset``.
 
-    Other columns are kept. The pieces are stored once in the work folder, so
-    that ranks hold when tasks are repeated. No pieces give no rows.
+    Other columns are kept. The pieces are numbered and stored once in the work folder,
+    so that ranks hold when tasks are repeated. Ranks are counted within the pieces of a
+    length that one task wrote (``_part``), so no length is gathered in one place. No
+    pieces give no rows.
     """
     spark = pieces.sparkSession
     path = work_dir(spark, "packing")
-    number_by_length(pieces).write.parquet(path)
-    stored = spark.read.parquet(path)
+    pieces.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    # The number's upper bits, above 33, are those of the task.
+    stored = spark.read.parquet(path).withColumn("_part", F.shiftright("_row", 33))
     counts = stored.groupBy("length", "_part").agg(F.count("*").alias("n"))
     before = (Window.partitionBy("length").orderBy("_part")
               .rowsBetween(Window.unboundedPreceding, -1))
@@ -226,8 +210,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     # An Arrow table becomes rows without further Python workers, which would stay in memory.
     plan = spark.createDataFrame(pa.Table.from_pandas(plan_sequences(histogram),
                                                       preserve_index=False))
-    rank = F.col("_rank") + F.col("_before")
-    return (stored.join(starts, ["length", "_part"]).withColumn("_rank", rank)
+    place = F.row_number().over(Window.partitionBy("length", "_part").orderBy("_row")) - 1
+    return (stored.withColumn("_rank", place).join(starts, ["length", "_part"])
+            .withColumn("_rank", F.col("_rank") + F.col("_before"))
             .join(F.broadcast(plan), "length")  # its size depends on the capacity alone
             .where(F.col("_rank").between(F.col("first"), F.col("last")))
             .withColumn("sequence_id", F.col("sequence") + F.col("_rank") - F.col("first"))

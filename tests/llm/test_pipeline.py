@@ -72,3 +72,16 @@ def test_only_results_of_stages_stay(spark, scratch_dir, monkeypatch):
     assert corpus_pipeline.run(spark, scratch_dir).count() == 66
     added = {name.rsplit("-", 1)[0] for name in set(os.listdir(root)) - before}
     assert added - {"rdd"} == {"without_benchmark"}
+
+
+def test_stages_that_drop_documents_keep_no_intermediate_steps(spark, scratch_dir):
+    (spark.createDataFrame([(1, " ".join(words(900, 20)))], "item_id long, text string")
+     .write.parquet(f"{scratch_dir}/benchmark.parquet"))
+    root = checkpoint_root(spark).removeprefix("file:")
+    for stage, numbers, left in ((corpus_pipeline.without_near_copies, "near-copies", 64),
+                                 (corpus_pipeline.without_benchmark, "benchmark-leaks", 66)):
+        before = set(os.listdir(root))
+        kept = stage(spark, _corpus(spark), scratch_dir)
+        added = {name.rsplit("-", 1)[0] for name in set(os.listdir(root)) - before}
+        assert added - {"rdd"} == {"numbered", numbers}
+        assert kept.count() == left

@@ -129,6 +129,20 @@ def test_packing_plan_reaches_spark_without_python_workers(spark, monkeypatch):
     assert packing.pack(pieces, 64).count() == 29
 
 
+def test_packing_ranks_pieces_without_python_workers(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    def refused(*args, **kwargs):
+        raise AssertionError("pieces would pass through Python workers")
+
+    pieces = spark.range(0, 300, 1, 7).select("id", (F.col("id") % 5 + 1).alias("length"))
+    monkeypatch.setattr(type(pieces), "mapInPandas", refused)
+    rows = packing.pack(pieces, 8).collect()
+    assert sorted(r.id for r in rows) == list(range(300))
+    taken = [(r.sequence_id, r.offset + i) for r in rows for i in range(r.length)]
+    assert len(set(taken)) == len(taken) == 900 and max(at for _, at in taken) < 8
+
+
 def test_pattern_packing_is_near_the_bound():
     histogram = np.bincount(np.random.default_rng(0).integers(1, 65, 5000), minlength=65)
     plan = packing.plan_sequences(histogram)
